@@ -66,3 +66,55 @@ def column_positions(files: DataFrame, mapping: Mapping[str, str] = S.DEFAULT_MA
         files.join(ok, "file_id", "left_semi")
         .select("file_id", F.inline(pairs))
     )
+
+
+def _header_status_sql(names: list[str]) -> str:
+    wanted = ", ".join("'" + n.replace("'", "''") + "'" for n in names)
+    return f"""
+WITH named AS (
+  SELECT file_id, header,
+         list_transform(string_split(header, ','),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN x[2:length(x) - 1] ELSE x END) AS names
+  FROM feed_files
+), absent AS (
+  SELECT file_id, header,
+         list_filter([{wanted}], lambda w: NOT list_contains(names, w)) AS missing
+  FROM named
+)
+SELECT file_id,
+       CASE WHEN header IS NULL THEN 'empty_file'
+            WHEN len(missing) > 0 THEN 'missing_header' ELSE 'ok' END AS status,
+       CASE WHEN header IS NOT NULL AND len(missing) > 0 THEN missing ELSE []::VARCHAR[] END AS missing
+FROM absent
+"""
+
+
+# Reference SQL (DuckDB) for the header check under the default names.
+HEADER_STATUS_SQL = _header_status_sql(list(S.DEFAULT_HEADERS))
+
+# Reference SQL (DuckDB) for the header check when the amount header is spelled
+# "Transaction amount".
+LOWERCASE_AMOUNT_HEADER_STATUS_SQL = _header_status_sql(list(S.DEFAULT_HEADERS[:-1]) + ["Transaction amount"])
+
+# Reference SQL (DuckDB): header position of each field in passing files.
+COLUMN_POSITIONS_SQL = """
+WITH named AS (
+  SELECT file_id, header,
+         list_transform(string_split(header, ','),
+           lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                     THEN x[2:length(x) - 1] ELSE x END) AS names
+  FROM feed_files
+), fields AS (
+  SELECT * FROM (VALUES
+    ('merchant_id', 'Merchant ID'), ('merchant_name', 'Merchant Name'), ('batch_date', 'Batch Date'),
+    ('batch_ref_num', 'Batch Reference Number'), ('transaction_date', 'Transaction Date'),
+    ('transaction_type', 'Transaction Type'), ('card_type', 'Transaction Card Type'),
+    ('card_number', 'Transaction Card Number'), ('amount', 'Transaction Amount')) t(field, name)
+), passing AS (
+  SELECT * FROM named
+  WHERE header IS NOT NULL AND list_has_all(names, (SELECT list(name) FROM fields))
+)
+SELECT p.file_id, f.field, CAST(list_position(p.names, f.name) - 1 AS INTEGER) AS position
+FROM passing p CROSS JOIN fields f
+"""

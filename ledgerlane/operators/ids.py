@@ -34,7 +34,7 @@ def number_in_order(df: DataFrame, order_col: str, start: int, out: str) -> Data
     rank = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
     return (
         keyed.join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.lit(start) + F.col("_before") + rank).cast("bigint"))
+        .withColumn(out, (F.lit(start - 1) + F.col("_before") + rank).cast("bigint"))
         .drop("_range", "_before")
     )
 

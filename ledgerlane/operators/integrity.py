@@ -118,3 +118,44 @@ def cascade_delete(store: dict[str, DataFrame], merchant_id: int) -> dict[str, D
         "transaction_types": store["transaction_types"],
         "transactions": store["transactions"].join(gone_batches, "batch_id", "left_anti"),
     }
+
+
+# Reference SQL (DuckDB) of the integrity checks.
+DANGLING_REFERENCES_SQL = """
+SELECT DISTINCT 'store_batches' AS "table", 'merchant_id' AS "column", id AS child_id, merchant_id AS missing_value
+FROM store_batches WHERE merchant_id NOT IN (SELECT id FROM store_merchants WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'store_txns', 'batch_id', id, batch_id FROM store_txns
+WHERE batch_id NOT IN (SELECT id FROM store_batches WHERE id IS NOT NULL)
+UNION ALL
+SELECT DISTINCT 'store_txns', 'type_id', id, type_id FROM store_txns
+WHERE type_id NOT IN (SELECT id FROM store_txn_types)
+UNION ALL
+SELECT DISTINCT 'store_txns', 'card_type_id', id, card_type_id FROM store_txns
+WHERE card_type_id NOT IN (SELECT id FROM store_card_types)
+"""
+
+BATCHES_WITHOUT_TRANSACTIONS_SQL = """
+SELECT DISTINCT id, date, ref_num, merchant_id FROM store_batches
+WHERE id NOT IN (SELECT batch_id FROM store_txns)
+"""
+
+MERCHANTS_WITHOUT_BATCHES_SQL = """
+SELECT id, min(name) AS name FROM store_merchants
+WHERE id NOT IN (SELECT merchant_id FROM store_batches) GROUP BY id
+"""
+
+HOT_MERCHANT_CASCADE_COUNTS_SQL = """
+WITH gone AS (SELECT DISTINCT id FROM store_batches WHERE merchant_id = 731905246618402917),
+c AS (
+  SELECT 'store_merchants' AS "table", count(*) AS rows_before,
+         count(*) FILTER (WHERE id = 731905246618402917) AS rows_removed FROM store_merchants
+  UNION ALL SELECT 'store_batches', count(*), count(*) FILTER (WHERE merchant_id = 731905246618402917)
+  FROM store_batches
+  UNION ALL SELECT 'store_card_types', count(*), 0 FROM store_card_types
+  UNION ALL SELECT 'store_txn_types', count(*), 0 FROM store_txn_types
+  UNION ALL SELECT 'store_txns', count(*), count(*) FILTER (WHERE batch_id IN (SELECT id FROM gone))
+  FROM store_txns
+)
+SELECT "table", rows_before, rows_removed, rows_before - rows_removed AS rows_after FROM c
+"""

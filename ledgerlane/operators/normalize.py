@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlane.functions import fields as FX
 from ledgerlane.operators.ids import number_in_order
 from ledgerlane.session import materialize
+from ledgerlane.operators.validate import CHECKED_RECORDS_SQL as _CHECKED
 
 KEY = ["bdate", "batch_ref_num", "mid"]
 PAIR = ["bdate", "batch_ref_num"]
@@ -119,3 +120,33 @@ def batch_fingerprints(ok: DataFrame) -> DataFrame:
         F.col("bdate").alias("batch_date"), "batch_ref_num", F.col("mid").alias("merchant_id"),
         FX.batch_fingerprint("bdate", "batch_ref_num", "mid").alias("fingerprint"),
     )
+
+
+# Reference SQL (DuckDB) of the feed extracts that need no type matching.
+
+FIRST_MERCHANT_NAMES_SQL = _CHECKED + """
+SELECT mid AS id, arg_min(coalesce(merchant_name, ''), record_id) AS name FROM ok GROUP BY mid
+"""
+
+MERGED_MERCHANTS_SQL = _CHECKED + """
+, stored AS (SELECT id, min(name) AS name FROM store_merchants GROUP BY id)
+SELECT id, name, false AS is_new FROM stored
+UNION ALL
+SELECT mid AS id, arg_min(coalesce(merchant_name, ''), record_id) AS name, true AS is_new
+FROM ok WHERE mid NOT IN (SELECT id FROM stored) GROUP BY mid
+"""
+
+NUMBERED_FEED_BATCHES_SQL = _CHECKED + """
+, fb AS (SELECT bdate, batch_ref_num, mid, min(record_id) AS first_ord, count(*) AS records
+         FROM ok GROUP BY ALL),
+owners AS (SELECT bdate, batch_ref_num, arg_min(mid, first_ord) AS owner FROM fb GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY first_ord) AS BIGINT) AS id, fb.bdate AS date,
+       fb.batch_ref_num AS ref_num, fb.mid AS merchant_id, fb.records
+FROM fb JOIN owners USING (bdate, batch_ref_num) WHERE fb.mid = owners.owner
+"""
+
+STORED_BATCH_OF_RECORD_SQL = _CHECKED + """
+, sb AS (SELECT date, ref_num, merchant_id, min(id) AS batch_id FROM store_batches GROUP BY ALL)
+SELECT ok.record_id, sb.batch_id
+FROM ok LEFT JOIN sb ON sb.date = ok.bdate AND sb.ref_num = ok.batch_ref_num AND sb.merchant_id = ok.mid
+"""

@@ -8,6 +8,7 @@ from ledgerlane.functions import fields as FX
 from ledgerlane.operators.ids import number_in_order
 from ledgerlane.operators.validate import with_status
 from ledgerlane.session import materialize
+from ledgerlane.operators.validate import CHECKED_RECORDS_SQL as _CHECKED
 
 
 def file_summary(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -129,3 +130,70 @@ def merchant_name_variants(ok: DataFrame) -> DataFrame:
         .agg(F.count_distinct(name).alias("names"), F.min_by(name, "record_id").alias("first_name"))
         .where(F.col("names") >= 2)
     )
+
+
+# Reference SQL (DuckDB) of the feed profiles; CTEs ``checked`` and ``ok`` come
+# from the validation SQL.
+
+FILE_PROFILE_SQL = _CHECKED + """
+SELECT f.file_id,
+  CAST(coalesce(p.records, 0) AS BIGINT) AS records, CAST(coalesce(p.ok_records, 0) AS BIGINT) AS ok_records,
+  CAST(coalesce(p.batches, 0) AS BIGINT) AS batches, CAST(coalesce(p.merchants, 0) AS BIGINT) AS merchants,
+  CAST(coalesce(p.total, 0) AS DECIMAL(28, 2)) AS total
+FROM feed_files f LEFT JOIN (
+  SELECT c.file_id, count(*) AS records, count(o.record_id) AS ok_records,
+         count(DISTINCT CASE WHEN o.record_id IS NOT NULL THEN (o.bdate, o.batch_ref_num, o.mid) END) AS batches,
+         count(DISTINCT o.mid) AS merchants, sum(o.amt) AS total
+  FROM checked c LEFT JOIN ok o USING (record_id)
+  GROUP BY c.file_id
+) p USING (file_id)
+"""
+
+REPEATED_RECORDS_SQL = """
+SELECT file_id, min(record_id) AS first_record_id, count(*) AS copies
+FROM feed_records
+GROUP BY file_id, merchant_id, merchant_name, batch_date, batch_ref_num, transaction_date,
+         transaction_type, card_type, card_number, amount
+HAVING count(*) >= 2
+"""
+
+COPIED_FILES_SQL = """
+WITH g AS (
+  SELECT file_id, merchant_id, merchant_name, batch_date, batch_ref_num, transaction_date,
+         transaction_type, card_type, card_number, amount, count(*) AS c
+  FROM feed_records
+  GROUP BY ALL
+), sizes AS (SELECT file_id, count(*) AS groups FROM g GROUP BY file_id),
+pairs AS (
+  SELECT a.file_id AS file_id, b.file_id AS other, count(*) AS same
+  FROM g a JOIN g b
+    ON a.file_id > b.file_id AND a.c = b.c
+   AND a.merchant_id IS NOT DISTINCT FROM b.merchant_id AND a.merchant_name IS NOT DISTINCT FROM b.merchant_name
+   AND a.batch_date IS NOT DISTINCT FROM b.batch_date AND a.batch_ref_num IS NOT DISTINCT FROM b.batch_ref_num
+   AND a.transaction_date IS NOT DISTINCT FROM b.transaction_date
+   AND a.transaction_type IS NOT DISTINCT FROM b.transaction_type
+   AND a.card_type IS NOT DISTINCT FROM b.card_type AND a.card_number IS NOT DISTINCT FROM b.card_number
+   AND a.amount IS NOT DISTINCT FROM b.amount
+  GROUP BY a.file_id, b.file_id
+)
+SELECT p.file_id, min(p.other) AS original
+FROM pairs p JOIN sizes sa ON sa.file_id = p.file_id JOIN sizes sb ON sb.file_id = p.other
+WHERE p.same = sa.groups AND p.same = sb.groups
+GROUP BY p.file_id
+"""
+
+OVERTAKEN_FILES_SQL = """
+SELECT a.file_id, CAST(timezone('UTC', a.arrived_at) AS TIMESTAMP) AS arrived_at, count(*) AS overtaken_by
+FROM feed_files a JOIN feed_files b ON b.file_id > a.file_id AND b.arrived_at < a.arrived_at
+GROUP BY a.file_id, a.arrived_at
+"""
+
+LAG_DISTRIBUTION_SQL = _CHECKED + """
+SELECT CAST(date_diff('day', tdate, bdate) AS INTEGER) AS lag_days, count(*) AS records FROM ok GROUP BY 1
+"""
+
+NAME_VARIANTS_SQL = _CHECKED + """
+SELECT mid AS merchant_id, count(DISTINCT coalesce(merchant_name, '')) AS names,
+       arg_min(coalesce(merchant_name, ''), record_id) AS first_name
+FROM ok GROUP BY mid HAVING count(DISTINCT coalesce(merchant_name, '')) >= 2
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.operators.normalize import KEY, PAIR, feed_batches
+from ledgerlane.operators.validate import CHECKED_RECORDS_SQL as _CHECKED
 
 
 def _batches_with_txns(batches: DataFrame, txns: DataFrame) -> DataFrame:
@@ -72,3 +73,46 @@ def batch_reconciliation(ok: DataFrame, batches: DataFrame, txns: DataFrame) ->
         "matched",
         (F.col("feed_count") == F.col("store_count")) & (F.col("feed_total") == F.col("store_total")),
     )
+
+
+# Reference SQL (DuckDB) of the replay and conflict checks.
+
+REPLAYED_BATCHES_SQL = _CHECKED + """
+, loaded AS (
+  SELECT date, ref_num, merchant_id, min(id) AS batch_id FROM store_batches
+  WHERE id IN (SELECT batch_id FROM store_txns) GROUP BY ALL
+)
+SELECT ok.bdate AS batch_date, ok.batch_ref_num, ok.mid AS merchant_id, l.batch_id, count(*) AS feed_records
+FROM ok JOIN loaded l ON l.date = ok.bdate AND l.ref_num = ok.batch_ref_num AND l.merchant_id = ok.mid
+GROUP BY ALL
+"""
+
+SHARED_BATCH_KEYS_SQL = _CHECKED + """
+, stored_owner AS (SELECT date, ref_num, arg_min(merchant_id, id) AS owner FROM store_batches GROUP BY ALL),
+feed_owner AS (SELECT bdate AS date, batch_ref_num AS ref_num, arg_min(mid, record_id) AS owner FROM ok GROUP BY ALL),
+users AS (
+  SELECT DISTINCT date, ref_num, merchant_id FROM store_batches
+  UNION SELECT DISTINCT bdate, batch_ref_num, mid FROM ok
+),
+shared AS (SELECT date, ref_num, count(*) AS merchants FROM users GROUP BY ALL HAVING count(*) >= 2),
+owned AS (
+  SELECT s.date, s.ref_num, coalesce(so.owner, fo.owner) AS owner, s.merchants
+  FROM shared s LEFT JOIN stored_owner so USING (date, ref_num) LEFT JOIN feed_owner fo USING (date, ref_num)
+)
+SELECT o.date, o.ref_num, o.owner, o.merchants,
+  (SELECT count(*) FROM ok WHERE ok.bdate = o.date AND ok.batch_ref_num = o.ref_num AND ok.mid <> o.owner)
+    AS rejected_records
+FROM owned o
+"""
+
+BATCH_RECONCILIATION_SQL = _CHECKED + """
+, feed AS (SELECT bdate, batch_ref_num, mid, count(*) AS feed_count, sum(amt) AS feed_total FROM ok GROUP BY ALL),
+ids AS (SELECT date, ref_num, merchant_id, min(id) AS batch_id FROM store_batches GROUP BY ALL),
+st AS (SELECT batch_id, count(*) AS n, sum(amount) AS s FROM store_txns GROUP BY batch_id)
+SELECT f.bdate AS batch_date, f.batch_ref_num, f.mid AS merchant_id, i.batch_id,
+  f.feed_count, CAST(f.feed_total AS DECIMAL(28, 2)) AS feed_total,
+  CAST(coalesce(st.n, 0) AS BIGINT) AS store_count, CAST(coalesce(st.s, 0) AS DECIMAL(28, 2)) AS store_total,
+  f.feed_count = coalesce(st.n, 0) AND f.feed_total = coalesce(st.s, 0) AS matched
+FROM feed f JOIN ids i ON i.date = f.bdate AND i.ref_num = f.batch_ref_num AND i.merchant_id = f.mid
+LEFT JOIN st ON st.batch_id = i.batch_id
+"""

@@ -67,3 +67,37 @@ def write_store(tables: dict[str, DataFrame], root: str) -> None:
     for name in ("merchants", "card_types", "transaction_types", "batches", "transactions"):
         cols = [f.name for f in S.STORE_TABLES[name].fields]
         tables[name].select(*cols).write.mode("errorifexists").parquet(f"{root}/{name}")
+
+
+def _quoted_sql(expr: str) -> str:
+    return f"""CASE WHEN ({expr}) IS NULL THEN '' ELSE '"' || replace({expr}, '"', '""') || '"' END"""
+
+
+_EXPORT_FIELDS_SQL = ", ".join(
+    _quoted_sql(e)
+    for e in (
+        "CAST(merchant_id AS VARCHAR)", "merchant_name", "strftime(batch_date, '%Y-%m-%d')", "batch_ref_num",
+        "strftime(transaction_date, '%Y-%m-%d')", "transaction_type", "card_type", "card_number",
+        "CAST(amount AS VARCHAR)",
+    )
+)
+
+# Reference SQL (DuckDB): the exported CSV lines of the store.
+EXPORTED_FEED_LINES_SQL = f"""
+WITH b AS (SELECT DISTINCT id, date, ref_num, merchant_id FROM store_batches),
+m AS (SELECT id, min(name) AS name FROM store_merchants GROUP BY id),
+view AS (
+  SELECT t.id AS transaction_id, b.merchant_id, m.name AS merchant_name, b.date AS batch_date,
+         b.ref_num AS batch_ref_num, t.date AS transaction_date, tt.name AS transaction_type,
+         ct.name AS card_type, t.card_number, t.amount
+  FROM store_txns t JOIN b ON b.id = t.batch_id JOIN m ON m.id = b.merchant_id
+  JOIN store_card_types ct ON ct.id = t.card_type_id JOIN store_txn_types tt ON tt.id = t.type_id
+)
+SELECT CAST(1 AS BIGINT) AS line_no,
+  '{",".join('"' + h + '"' for h in S.DEFAULT_HEADERS)}' AS text
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY transaction_id), concat_ws(',', {_EXPORT_FIELDS_SQL})
+FROM view
+"""
+
+TXN_ROWS_PER_DATE_SQL = "SELECT date, count(*) AS rows FROM store_txns GROUP BY date"

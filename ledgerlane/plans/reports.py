@@ -203,3 +203,116 @@ def approx_amount_quantiles(view: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("q")[1].cast("decimal(18,2)").alias("p90"),
         F.col("q")[2].cast("decimal(18,2)").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB). ``view`` is the joined store, as the Spark view builds it.
+SETTLEMENT_VIEW_CTE_SQL = """
+WITH b AS (SELECT DISTINCT id, date, ref_num, merchant_id FROM store_batches),
+m AS (SELECT id, min(name) AS name FROM store_merchants GROUP BY id),
+view AS (
+  SELECT t.id AS transaction_id, t.batch_id, t.type_id, t.card_type_id, t.date AS transaction_date,
+         t.card_number, t.amount, b.date AS batch_date, b.ref_num AS batch_ref_num, b.merchant_id,
+         m.name AS merchant_name, ct.name AS card_type, tt.name AS transaction_type
+  FROM store_txns t JOIN b ON b.id = t.batch_id JOIN m ON m.id = b.merchant_id
+  JOIN store_card_types ct ON ct.id = t.card_type_id JOIN store_txn_types tt ON tt.id = t.type_id
+),
+first_batch AS (SELECT merchant_id, date, ref_num FROM store_batches ORDER BY id LIMIT 1)
+"""
+
+SETTLEMENT_VIEW_SQL = SETTLEMENT_VIEW_CTE_SQL + "SELECT * FROM view"
+
+FIRST_BATCH_TRANSACTIONS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT v.* FROM view v JOIN first_batch f
+  ON v.merchant_id = f.merchant_id AND v.batch_date = f.date AND v.batch_ref_num = f.ref_num
+"""
+
+FIRST_BATCH_CARD_TOTALS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT card_type, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+FROM view v JOIN first_batch f
+  ON v.merchant_id = f.merchant_id AND v.batch_date = f.date AND v.batch_ref_num = f.ref_num
+GROUP BY card_type
+"""
+
+HOT_MERCHANT_CARD_TOTALS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT card_type, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+FROM view WHERE merchant_id = 731905246618402917
+  AND transaction_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'
+GROUP BY card_type
+"""
+
+TOP_TEN_MERCHANTS_H2_2024_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY total DESC, merchant_id) AS INTEGER) AS rank, *
+FROM (
+  SELECT merchant_id, merchant_name, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+  FROM view WHERE transaction_date BETWEEN DATE '2024-07-01' AND DATE '2024-12-31'
+  GROUP BY merchant_id, merchant_name
+) QUALIFY rank <= 10
+"""
+
+HIGHEST_BATCH_SQL = """
+SELECT DISTINCT id, date, ref_num, merchant_id FROM store_batches
+WHERE id = (SELECT max(id) FROM store_batches)
+"""
+
+BATCH_CARD_TOTALS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT batch_id, card_type, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+FROM view GROUP BY batch_id, card_type
+"""
+
+MERCHANT_CARD_TOTALS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT merchant_id, card_type, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+FROM view WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2025-06-30'
+GROUP BY merchant_id, card_type
+"""
+
+BATCH_TOTALS_SQL = """
+WITH b AS (SELECT DISTINCT id, date, ref_num, merchant_id FROM store_batches),
+m AS (SELECT id, min(name) AS name FROM store_merchants GROUP BY id),
+t AS (SELECT batch_id, count(*) AS n, sum(amount) AS s FROM store_txns GROUP BY batch_id)
+SELECT b.id AS batch_id, b.merchant_id, m.name AS merchant_name, b.date AS batch_date, b.ref_num,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS txn_count, CAST(coalesce(t.s, 0) AS DECIMAL(28, 2)) AS total
+FROM b JOIN m ON m.id = b.merchant_id LEFT JOIN t ON t.batch_id = b.id
+"""
+
+DAILY_TOTALS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT transaction_date, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total,
+       count(DISTINCT merchant_id) AS merchants
+FROM view GROUP BY transaction_date
+"""
+
+MONTHLY_TOP_TEN_MERCHANTS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY total DESC, merchant_id) AS INTEGER) AS rank,
+       merchant_id, merchant_name, txn_count, total
+FROM (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, merchant_id, merchant_name,
+         count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+  FROM view GROUP BY ALL
+) QUALIFY rank <= 10
+"""
+
+SALES_AND_REFUNDS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT merchant_id,
+  count(*) FILTER (WHERE transaction_type = 'Sale') AS sale_count,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'Sale'), 0) AS DECIMAL(28, 2)) AS sale_total,
+  count(*) FILTER (WHERE transaction_type = 'Refund') AS refund_count,
+  CAST(coalesce(sum(amount) FILTER (WHERE transaction_type = 'Refund'), 0) AS DECIMAL(28, 2)) AS refund_total,
+  CASE WHEN count(*) FILTER (WHERE transaction_type IN ('Sale', 'Refund')) > 0
+       THEN (count(*) FILTER (WHERE transaction_type = 'Refund'))::DOUBLE
+            / (count(*) FILTER (WHERE transaction_type IN ('Sale', 'Refund')))::DOUBLE END AS refund_share
+FROM view GROUP BY merchant_id
+"""
+
+MERCHANT_SPANS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT merchant_id, merchant_name, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       count(DISTINCT batch_id) AS batches, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+FROM view GROUP BY merchant_id, merchant_name
+"""
+
+MONTHLY_CARD_MIX_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+SELECT month, card_type, txn_count, total, txn_count::DOUBLE / sum(txn_count) OVER (PARTITION BY month) AS share
+FROM (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, card_type, count(*) AS txn_count,
+         CAST(sum(amount) AS DECIMAL(28, 2)) AS total
+  FROM view GROUP BY ALL
+)
+"""
