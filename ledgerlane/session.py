@@ -27,13 +27,18 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as a staging table in the shared checkpoint folder and read it back.
 
     Used where a result feeds several writes or a numbering pass, so it is
-    computed once and a lost executor never forces a recomputation from the feed.
+    computed once, and a lost executor re-reads staged files instead of
+    recomputing from the feed. Unlike ``checkpoint()``, this computes the plan
+    in a single job (an unpersisted RDD checkpoint runs it twice), and the
+    staged Parquet keeps column statistics for adaptive planning.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerlane/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
