@@ -189,9 +189,28 @@ def card_mix_by_month(view: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("txn_count").cast("double") / month_total.cast("double"))
 
 
-def approx_distinct_cards(view: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct card numbers per merchant (HyperLogLog++, fixed-size state)."""
-    return view.groupBy("merchant_id").agg(F.approx_count_distinct("card_number", rsd).alias("cards"))
+def approx_distinct_cards(view: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Estimated distinct card numbers per merchant.
+
+    Large counts come from HyperLogLog++ (fixed-size state per merchant, merged
+    map-side). Merchants whose estimate is below ``exact_below`` are recounted
+    exactly, where a relative error would be a visible miscount: their distinct
+    (merchant, card) pairs are few by construction, so the recount is cheap.
+    """
+    est = view.groupBy("merchant_id").agg(F.approx_count_distinct("card_number", rsd).alias("est"))
+    small = est.where(F.col("est") < exact_below).select("merchant_id")
+    exact = (
+        view.join(small, "merchant_id", "left_semi")
+        .where(F.col("card_number").isNotNull())
+        .select("merchant_id", "card_number")
+        .distinct()
+        .groupBy("merchant_id")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return est.join(exact, "merchant_id", "left").select(
+        "merchant_id",
+        F.when(F.col("est") < exact_below, F.coalesce("exact", F.lit(0))).otherwise(F.col("est")).alias("cards"),
+    )
 
 
 def approx_amount_quantiles(view: DataFrame, accuracy: int = 10000) -> DataFrame:
