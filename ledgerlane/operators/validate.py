@@ -29,14 +29,14 @@ def with_status(
 ) -> DataFrame:
     """Records with a ``status`` column: the first rule they break, or ``ok``.
 
-    The per-file header verdict is joined on ``file_id``; that table has one
+    The per-file header result is joined on ``file_id``; that table has one
     small row per file, so the join is broadcast when Spark measures it small.
     """
-    verdict = header_status(files, mapping).select(
+    header_ok = header_status(files, mapping).select(
         "file_id", (F.col("status") == S.HEADER_OK).alias("_header_ok")
     )
     return (
-        records.join(verdict, "file_id", "left")
+        records.join(header_ok, "file_id", "left")
         .withColumn("status", FX.record_status(strict=strict, header_ok=F.col("_header_ok")))
         .drop("_header_ok")
     )

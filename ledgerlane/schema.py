@@ -31,7 +31,7 @@ DEFAULT_HEADERS = (
 DEFAULT_MAPPING = dict(zip(FIELDS, DEFAULT_HEADERS))
 
 # Field length limits (code points). The relaxed limits follow the store's column
-# widths; the strict ones follow the documented field contract.
+# widths; the strict ones follow the documented field limits.
 MAX_MERCHANT_NAME = 100
 MAX_CARD_NUMBER = 20
 MAX_TYPE_NAME = 255
