@@ -125,12 +125,36 @@ def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def _pack(owners: np.ndarray, shingles: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Shingles that are sorted by owner, as ids, sizes and lengths of their sets and the shingles themselves."""
+    starts = np.flatnonzero(np.append(True, owners[1:] != owners[:-1]))
+    own, lengths = owners[starts], np.diff(np.append(starts, len(owners))).astype(np.uint32)
+    return ids[own].tobytes(), sizes[own].tobytes(), lengths.tobytes(), shingles.tobytes()
+
+
+def _unpack(rows: pd.DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different ids of packed rows and their sizes, and owner (as a place among them) and hash of each shingle."""
+    ids, sizes, lengths, shingles = (
+        np.frombuffer(b"".join(rows[c]), t) for c, t in zip(_PACKED, (np.int64, np.uint32, np.uint32, kind), strict=True)
+    )
+    different, place = np.unique(ids, return_inverse=True)
+    size = np.zeros(len(different), np.uint32)
+    np.maximum.at(size, place, sizes)
+    return different, size, np.repeat(place, lengths), shingles
+
+
+_PACKED = ["ids", "sizes", "lengths", "shingles"]
+_PACKED_SCHEMA = "ids binary, sizes binary, lengths binary, shingles binary"
+
+
 def _deal(common: np.ndarray, ranges: int):
     """Deal the shingles of each chunk's different sets to ranges of the hash space.
 
-    A row has the sets of a chunk (ids and sizes) and the shingles that fall in one range, each
-    with its owner's place among the sets. Common shingles go to one range a chunk, as they are.
+    A row has the shingles of a chunk that fall in one range, with their sets. The size of a set
+    goes with its first shingles; elsewhere it is 0. Common shingles go to one range a chunk, as
+    they are; they use fewer ranges, so that copies of a set meet there.
     """
+    few = 1 + int(ranges**0.5)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -147,105 +171,89 @@ def _deal(common: np.ndarray, ranges: int):
                 often = _is_in(shingles, common)
                 rows = []
                 if often.any():
-                    rows.append((int(ids[0]) % ranges, True, owners[often].tobytes(), keys[often].tobytes()))
+                    rows.append((int(ids[0]) % few % ranges, True, *_pack(owners[often], keys[often], ids, sizes)))
                 keys, owners = keys[~often], owners[~often]
                 place = (keys >> _U(32)).astype(np.uint32)
                 order = np.argsort(place, kind="stable")
                 ends = np.searchsorted(place[order], np.arange(ranges + 1))
-                low, owners = keys[order].astype(np.uint32), owners[order].astype(_owner_type(len(ids)))
+                low, owners = keys[order].astype(np.uint32), owners[order]
                 for r in np.flatnonzero(np.diff(ends)):
                     part = slice(ends[r], ends[r + 1])
-                    rows.append((int(r), False, owners[part].tobytes(), low[part].tobytes()))
-                out = pd.DataFrame(rows, columns=["range", "common", "owners", "shingles"])
-                yield out.assign(ids=ids.tobytes(), sizes=sizes.tobytes())
+                    rows.append((int(r), False, *_pack(owners[part], low[part], ids, sizes)))
+                    sizes[owners[part]] = 0
+                yield pd.DataFrame(rows, columns=["range", "common", *_PACKED])
 
     return deal
 
 
-def _owner_type(sets: int) -> type:
-    return np.uint16 if sets <= 1 << 16 else np.uint32
-
-
-def _slices(owner: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each owner in a sorted array, with the slice that holds its entries."""
-    if len(owner):
-        starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        for a, b in zip(starts, np.append(starts[1:], len(owner)), strict=True):
-            yield owner[a], slice(a, b)
+def _count(ranges: int):
+    """Of one range, find the shingles of each set that are in other sets too, and in how many.
 
+    They are dealt to as many groups of sets as there are ranges, a row for each group.
+    """
 
-def _count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    """Of one range, the shingles of each set that are in other sets too, and in how many."""
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+
+        def deal_out(ids: np.ndarray, sizes: np.ndarray, owner: np.ndarray, shingles: np.ndarray, times: np.ndarray) -> None:
+            lengths = np.bincount(owner, minlength=len(ids)).astype(np.uint32)
+            group = (ids.view(_U) % _U(ranges)).astype(np.int64)
+            for r in np.unique(group[(lengths > 0) | (sizes > 0)]):
+                own = (group == r) & ((lengths > 0) | (sizes > 0))
+                part = own[owner]
+                packed = (ids[own], sizes[own], lengths[own], shingles[part], times[part])
+                out.append((int(r), *(x.tobytes() for x in packed)))
+
+        often = rows[rows["common"]]
+        if len(often):
+            ids, sizes, owner, shingles = _unpack(often, _U)
+            order = np.lexsort((shingles, owner))
+            owner, shingles = owner[order], shingles[order]
+            first = np.append(True, (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1]))
+            deal_out(ids, sizes, owner[first], shingles[first], np.full(first.sum(), 0xFFFFFFFF, np.uint32))
+        usual = rows[~rows["common"]]
+        if len(usual):
+            ids, sizes, owner, shingles = _unpack(usual, np.uint32)
+            pairs = distinct((shingles.astype(_U) << _U(32)) | owner.astype(_U))
+            shingles, owner = pairs >> _U(32), (pairs & _U(0xFFFFFFFF)).astype(np.int64)
+            starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+            times = np.diff(np.append(starts, len(shingles)))
+            times = np.repeat(times, times).astype(np.uint32)
+            kept = np.flatnonzero(times > 1)
+            kept = kept[np.argsort(owner[kept], kind="stable")]
+            deal_out(ids, sizes, owner[kept], shingles[kept] | (_U(key[0]) << _U(32)), times[kept])
+        return pd.DataFrame(out, columns=["group", *_PACKED, "counts"])
+
+    return count
+
+
+def _gather(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of a group of sets, those with enough shingles that occur elsewhere, each in a row."""
+    ids, sizes, owner, shingles = _unpack(rows, _U)
+    counts = np.frombuffer(b"".join(rows["counts"]), np.uint32)
+    order = np.lexsort((shingles, owner))
+    owner, shingles, counts = owner[order], shingles[order], counts[order]
+    # The common shingles of a set may come from several ranges.
+    first = np.append(True, (owner[1:] != owner[:-1]) | (shingles[1:] != shingles[:-1]))[: len(owner)]
+    owner, shingles, counts = owner[first], shingles[first], counts[first]
+    ends = np.cumsum(np.bincount(owner, minlength=len(ids)))
     out = []
-    for r in rows[rows["common"]].itertuples():
-        ids, sizes = np.frombuffer(r.ids, np.int64), np.frombuffer(r.sizes, np.uint32)
-        shingles = np.frombuffer(r.shingles, _U)
-        for k, part in _slices(np.frombuffer(r.owners, np.uint32)):
-            out.append((ids[k], sizes[k], True, shingles[part].tobytes(), b""))
-    rest = rows[~rows["common"]]
-    if len(rest):
-        chunks = [np.frombuffer(x, np.int64) for x in rest["ids"]]
-        ids, place = np.unique(np.concatenate(chunks), return_inverse=True)
-        sizes = np.zeros(len(ids), np.uint32)
-        sizes[place] = np.concatenate([np.frombuffer(x, np.uint32) for x in rest["sizes"]])
-        starts = np.cumsum([0] + [len(x) for x in chunks])
-        owner = np.concatenate(
-            [
-                place[start + np.frombuffer(x, _owner_type(len(own))).astype(np.int64)]
-                for start, x, own in zip(starts[:-1], rest["owners"], chunks, strict=True)
-            ]
-        )
-        shingles = np.concatenate([np.frombuffer(x, np.uint32) for x in rest["shingles"]])
-        pairs = distinct((shingles.astype(_U) << _U(32)) | owner.astype(_U))
-        shingles, owner = pairs >> _U(32), (pairs & _U(0xFFFFFFFF)).astype(np.int64)
-        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-        times = np.diff(np.append(starts, len(shingles)))
-        times = np.repeat(times, times).astype(np.uint32)
-        kept = np.flatnonzero(times > 1)
-        kept = kept[np.argsort(owner[kept], kind="stable")]
-        shingles, owner, times = shingles[kept] | (_U(key[0]) << _U(32)), owner[kept], times[kept]
-        for k, part in _slices(owner):
-            out.append((ids[k], sizes[k], False, shingles[part].tobytes(), times[part].tobytes()))
-    return pd.DataFrame(out, columns=["set_id", "size", "common", "shingles", "counts"])
+    for k, (size, start, end) in enumerate(zip(sizes.tolist(), np.append(0, ends[:-1]), ends, strict=True)):
+        if (end - start) * 100 >= size * PERCENT:
+            out.append((ids[k], size, shingles[start:end].tobytes(), counts[start:end].tobytes()))
+    return pd.DataFrame(out, columns=["set_id", "size", "shingles", "counts"])
 
 
 def linkable_sets(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
     """The sets that may link with another one, each with its shingles that occur elsewhere.
 
     Returns set_id, size (of the whole set), shingles (those shared, packed, ascending) and
-    counts (the number of sets each is in, packed).
+    counts (the number of sets each is in, packed). Both shuffles move packed groups, so the
+    number of their rows does not follow the number of sets.
     """
-    dealt = docs.select("text").mapInPandas(
-        _deal(common, ranges), "range int, common boolean, owners binary, shingles binary, ids binary, sizes binary"
-    )
-    counted = dealt.groupBy("range").applyInPandas(
-        _count, "set_id long, size long, common boolean, shingles binary, counts binary"
-    )
-    usual = ~F.col("common")
-    sets = counted.groupBy("set_id").agg(
-        F.max("size").alias("size"),
-        F.coalesce(F.sum(F.when(usual, F.octet_length("shingles") / 8)), F.lit(0)).alias("shared"),
-        F.collect_list(F.when(usual, F.struct("shingles", "counts"))).alias("parts"),
-        F.max(F.when(F.col("common"), F.col("shingles"))).alias("common"),
-    )
-    shared = F.col("shared") + F.coalesce(F.octet_length("common") / 8, F.lit(0))
-    return sets.where(shared * 100 >= F.col("size") * PERCENT).mapInPandas(
-        _join_parts, "set_id long, size long, shingles binary, counts binary"
-    )
-
-
-def _join_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        shingles, counts = [], []
-        for parts, common in zip(batch["parts"], batch["common"], strict=True):
-            own = np.frombuffer(b"".join(p["shingles"] for p in parts) + (common or b""), _U)
-            times = np.full(len(own), 0xFFFFFFFF, np.uint32)
-            usual = np.frombuffer(b"".join(p["counts"] for p in parts), np.uint32)
-            times[: len(usual)] = usual
-            order = np.argsort(own)
-            shingles.append(own[order].tobytes())
-            counts.append(times[order].tobytes())
-        yield pd.DataFrame({"set_id": batch["set_id"], "size": batch["size"], "shingles": shingles, "counts": counts})
+    dealt = docs.select("text").mapInPandas(_deal(common, ranges), f"range int, common boolean, {_PACKED_SCHEMA}")
+    counted = dealt.groupBy("range").applyInPandas(_count(ranges), f"group int, {_PACKED_SCHEMA}, counts binary")
+    return counted.groupBy("group").applyInPandas(_gather, "set_id long, size long, shingles binary, counts binary")
 
 
 def list_keys(size: int, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -454,9 +462,9 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     names = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
     number = Window.partitionBy("kept_key", "kept_id").orderBy(F.lit(0))
     return (
-        docs.withColumn("own_key", F.xxhash64("text"))
-        .join(names, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("kept_key")))
+        docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
+        .join(names, F.col("own_id").eqNullSafe(F.col("kept_id")) & (F.col("own_key") == F.col("kept_key")))
         .withColumn("number", F.row_number().over(number))
         .where("number = 1")
-        .select(docs.columns)
+        .select("row.*")
     )
