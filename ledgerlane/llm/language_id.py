@@ -124,6 +124,8 @@ def best_path(scores: list[np.ndarray], penalty: float = SWITCH_PENALTY) -> list
 
 def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str, float, list[tuple[int, int, str]]]]:
     """The main language of each text, its share of the letters, and the spans of each language."""
+    if not model.languages:
+        return [(UNKNOWN, 0.0, [])] * len(texts)
     starts, ends, scores, known = [], [], [], []
     for a, b in blocks(texts):
         lowered = [(t or "") if len(low := (t or "").lower()) != len(t or "") else low for t in texts[a:b]]
@@ -145,7 +147,7 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
             known.append(written[part].any(axis=1))
     out = []
     for first, end, known_word, path in zip(starts, ends, known, best_path(scores), strict=True):
-        if not len(path) or not model.languages:
+        if not len(path):
             out.append((UNKNOWN, 0.0, []))
             continue
         letters = np.bincount(path, weights=(end - first) * known_word, minlength=len(model.languages))
@@ -174,5 +176,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found += label_texts(texts.iloc[a : a + 2000].tolist(), known.value)
         return pd.DataFrame(found, columns=["lang_pred", "score", "spans"])
 
-    labelled = docs.drop("lang_pred", "score", "spans").withColumn("labelled", label("text"))
-    return labelled.select("*", "labelled.*").drop("labelled")
+    rows = F.struct(*docs.drop("lang_pred", "score", "spans").columns)
+    return docs.select(rows.alias("row"), label("text").alias("labelled")).select("row.*", "labelled.*")

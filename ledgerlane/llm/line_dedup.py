@@ -127,7 +127,8 @@ def kept_lines(text: str, bitmap: bytes | None) -> list[str]:
 def _with_keys(docs: DataFrame) -> DataFrame:
     """Rows without a doc_id count as one document with the smallest id there is."""
     lowest = F.lit(-(1 << 63)).cast("long")
-    return docs.withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), lowest), "text_key": F.xxhash64("text")})
+    keys = {"id": F.coalesce(F.col("doc_id").cast("long"), lowest), "text_key": F.xxhash64("text")}
+    return docs.select(*docs.columns, *(c.alias(k) for k, c in keys.items()))
 
 
 def repeated_line_bitmaps(docs: DataFrame) -> DataFrame:
@@ -173,9 +174,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     one document, and so do all rows without one, with the smallest id. A null text is one empty
     line. n_lines counts the lines before removal. Columns with these names are replaced.
     """
-    rows = _with_keys(docs.drop("n_lines", "n_dropped", "kept"))
-    joined = rows.join(repeated_line_bitmaps(docs).hint("shuffle_hash"), ["id", "text_key"], "left").drop("id", "text_key")
-    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped", "kept")]
+    others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    places = [f"column {i}" for i in range(len(others))]  # no clash with the columns used here
+    rows = _with_keys(docs).select("id", "text_key", *(F.col(c).alias(p) for c, p in zip(others, places, strict=True)), "text")
+    joined = rows.join(repeated_line_bitmaps(docs).hint("shuffle_hash"), ["id", "text_key"], "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -185,5 +187,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             batch = batch.drop(columns="kept").assign(text=["\n".join(k) for k in kept], n_lines=n_lines)
             yield batch.assign(n_dropped=n_lines - np.array([len(k) for k in kept], np.int64))
 
-    schema = joined.select(*others, "text").schema.add("n_lines", "long").add("n_dropped", "long")
-    return joined.select(*others, "text", "kept").mapInPandas(cut, schema)
+    schema = joined.select(*places, "text").schema.add("n_lines", "long").add("n_dropped", "long")
+    return joined.select(*places, "text", "kept").mapInPandas(cut, schema).toDF(*others, "text", "n_lines", "n_dropped")

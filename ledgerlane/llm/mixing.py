@@ -114,11 +114,11 @@ def mix_sources(
     Reruns agree: only the rows and the seed decide.
     """
     spark = docs.sparkSession
-    keyed = docs.drop("source_size", "target", "taken", "copies", "order_key").withColumns(
-        {
-            "size": word_count(F.col("text")),
-            "order_key": F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 1),
-        }
+    keyed = docs.select(
+        F.struct(*docs.drop("size", "source_size", "target", "taken", "copies").columns).alias("row"),
+        "source",
+        word_count(F.col("text")).alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 1).alias("order_key"),
     )
     sizes = materialize(keyed.select("source", "size", "order_key"))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
@@ -186,11 +186,13 @@ def mix_sources(
         in_blocks(keyed)
         .join(F.broadcast(plan), ["source_no", "block"], "left")
         .withColumn("copies", place)
-        .withColumn("taken", F.col("size") * F.size("copies"))
-        .drop("source_no", "block", "whole", "cut_shard", "last_key", "order_key")
+        .select("row.*", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies")
     )
 
 
 def mixed_copies(mixed: DataFrame) -> DataFrame:
-    """One row for each copy in the mix, with ``shard`` and ``place``: sort a shard by it to shuffle it."""
-    return mixed.where(F.size("copies") > 0).select("*", F.inline("copies")).drop("copies")
+    """One row for each copy in the mix, with ``shard`` and ``place``: sort a shard by it to shuffle it.
+
+    Columns of these names are replaced.
+    """
+    return mixed.drop("shard", "place").where(F.size("copies") > 0).select("*", F.inline("copies")).drop("copies")

@@ -41,21 +41,20 @@ def with_slots(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
     ``rows`` must have the column ``shard``. Places follow groups of keys by hash, then the key.
     Counts per shard and group (``SLOT_GROUPS`` per shard at most) are summed first, and each
-    group is then numbered by itself. Repeated keys get a place each.
+    group is then numbered by itself. Repeated keys get a place each. A column named slot is replaced.
     """
     group = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), F.lit("\0")), F.lit("slot")), F.lit(SLOT_GROUPS))
-    grouped = rows.withColumn("slot_group", group)
+    grouped = rows.drop("slot").select(F.struct("*").alias("row"), "shard", F.col(key).alias("key"), group.alias("slot_group"))
     counts = grouped.groupBy("shard", "slot_group").agg(F.count("*").alias("rows_of_group"))
     before = Window.partitionBy("shard").orderBy("slot_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(
         "shard", "slot_group", F.coalesce(F.sum("rows_of_group").over(before), F.lit(0)).alias("group_start")
     )
-    within = Window.partitionBy("shard", "slot_group").orderBy(key)
+    within = Window.partitionBy("shard", "slot_group").orderBy("key")
     return (
         grouped.withColumn("place", F.row_number().over(within) - 1)
         .join(starts, ["shard", "slot_group"])
-        .withColumn("slot", F.col("group_start") + F.col("place"))
-        .drop("slot_group", "place", "group_start")
+        .select("row.*", (F.col("group_start") + F.col("place")).alias("slot"))
     )
 
 
@@ -63,12 +62,12 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Where each document goes among ``shards`` equal shards, and where it would go with one more.
 
     Returns doc_id, size (UTF-8 bytes of the text and 1; a null text has none), text_crc32
-    (null for a null text), shard, slot and grown_shard. Only doc_id decides the shard.
+    (that of no bytes for a null text), shard, slot and grown_shard. Only doc_id decides the shard.
     """
     sized = docs.select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"),
+        F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
     )
     placed = with_shards(sized, [1.0] * shards)
     return with_slots(with_shards(placed, [1.0] * (shards + 1), name="grown_shard"))
