@@ -17,12 +17,13 @@ def settlement_view(store: dict[str, DataFrame]) -> DataFrame:
 
     Parents stored more than once count once (batch copies are equal rows; a
     merchant id keeps its smallest non-null name), so the inner joins never
-    multiply a transaction.
+    multiply a transaction. Merchants join the batches first, so transactions are
+    shuffled by batch only, never by a merchant that holds many of them.
     """
-    batches = store["batches"].dropDuplicates(["id"]).select(
+    batches = store["batches"].select(
         F.col("id").alias("batch_id"), F.col("date").alias("batch_date"),
         F.col("ref_num").alias("batch_ref_num"), "merchant_id",
-    )
+    ).distinct()
     merchants = store["merchants"].groupBy(F.col("id").alias("merchant_id")).agg(
         F.min("name").alias("merchant_name")
     )
@@ -33,8 +34,7 @@ def settlement_view(store: dict[str, DataFrame]) -> DataFrame:
         F.col("date").alias("transaction_date"), "card_number", "amount",
     )
     return (
-        txns.join(batches, "batch_id")
-        .join(merchants, "merchant_id")
+        txns.join(batches.join(merchants, "merchant_id"), "batch_id")
         .join(card_types, "card_type_id")
         .join(txn_types, "type_id")
         .select(*VIEW_COLUMNS)
@@ -125,7 +125,7 @@ def merchant_card_summary_all(view: DataFrame, date_from, date_to) -> DataFrame:
 
 def batch_listing(store: dict[str, DataFrame]) -> DataFrame:
     """Every stored batch whose merchant exists, with its transaction count and total."""
-    batches = store["batches"].dropDuplicates(["id"])
+    batches = store["batches"].select("id", "date", "ref_num", "merchant_id").distinct()
     merchants = store["merchants"].groupBy(F.col("id").alias("merchant_id")).agg(
         F.min("name").alias("merchant_name")
     )
@@ -189,28 +189,14 @@ def card_mix_by_month(view: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("txn_count").cast("double") / month_total.cast("double"))
 
 
-def approx_distinct_cards(view: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct card numbers per merchant.
+def approx_distinct_cards(view: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated distinct card numbers per merchant, from one HyperLogLog sketch each.
 
-    Large counts come from HyperLogLog++ (fixed-size state per merchant, merged
-    map-side). Merchants whose estimate is below ``exact_below`` are recounted
-    exactly, where a relative error would be a visible miscount: their distinct
-    (merchant, card) pairs are few by construction, so the recount is cheap.
+    Sketches have a fixed size (2 to the power ``log_size`` registers at most) and
+    are merged map-side. They are exact while they hold few values.
     """
-    est = view.groupBy("merchant_id").agg(F.approx_count_distinct("card_number", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("merchant_id")
-    exact = (
-        view.join(small, "merchant_id", "left_semi")
-        .where(F.col("card_number").isNotNull())
-        .select("merchant_id", "card_number")
-        .distinct()
-        .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "merchant_id", "left").select(
-        "merchant_id",
-        F.when(F.col("est") < exact_below, F.coalesce("exact", F.lit(0))).otherwise(F.col("est")).alias("cards"),
-    )
+    sketch = F.hll_sketch_agg("card_number", log_size)
+    return view.groupBy("merchant_id").agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("cards"))
 
 
 def approx_amount_quantiles(view: DataFrame, accuracy: int = 10000) -> DataFrame:
