@@ -42,21 +42,21 @@ def _staged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the whole feed into a new, empty store; one result row per record."""
     store = empty_store(spark, new_work_dir(spark, "import_feed"))
-    res = run_import(_staged_feed(spark, tables_dir), store, 0, ["record_id"])
+    res = run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id"])
     return res.select(*RESULT_COLUMNS)
 
 
 def resume_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the feed on top of the existing store, skipping replayed batches."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "resume_import"))
-    res = run_import(_staged_feed(spark, tables_dir), store, 0, ["record_id"])
+    res = run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id"])
     return res.select(*RESULT_COLUMNS)
 
 
 def import_continue_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`resume_import`, but the last stored batch is continued, not skipped."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "import_continue_last"))
-    res = run_import(_staged_feed(spark, tables_dir), store, 0, ["record_id"], continue_last=True)
+    res = run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id"], continue_last=True)
     return res.select(*RESULT_COLUMNS)
 
 
@@ -219,7 +219,7 @@ def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def updated_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume the import, then rank merchants over the updated store."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "updated_top_merchants"))
-    run_import(_staged_feed(spark, tables_dir), store, 0, ["record_id"])
+    run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id"])
     return RP.top_merchants(RP.settlement_view(store.tables()), *UPDATED_TOP_RANGE)
 
 
@@ -253,7 +253,7 @@ def import_csv_lines(spark: SparkSession, lines: DataFrame, store_root: str) ->
         "ord", F.col("_file_index") * F.lit(1 << 32) + F.col("line_no")
     ).drop("_file_index")
     store = empty_store(spark, store_root)
-    res = run_import(materialize(staged), store, 0, ["file_name", "line_no"])
+    res = run_import(materialize(staged), store, "csv files", ["file_name", "line_no"])
     return res.select("file_name", "line_no", *RESULT_COLUMNS[1:])
 
 

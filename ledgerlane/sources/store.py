@@ -7,6 +7,7 @@ repeating a load after a failure replaces its partial output instead of adding
 to it, and the store "as it was before load n" is a partition filter.
 """
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlane import schema as S
-from ledgerlane.session import path_exists
+from ledgerlane.session import folder_names, make_folder, path_exists
 
 # File names of a store kept as one Parquet file or folder per table.
 GIVEN_STORE_FILES = {
@@ -64,17 +65,28 @@ class Store:
 
     def loads(self) -> list[int]:
         """Load numbers present in the store's own folder."""
-        if self.root is None or not path_exists(self.spark, f"{self.root}/transactions"):
+        if self.root is None:
             return []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/transactions")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
-        for st in fs.listStatus(p):
-            n = st.getPath().getName()
-            if n.startswith("load="):
-                out.append(int(n.split("=", 1)[1]))
-        return sorted(out)
+        names = folder_names(self.spark, f"{self.root}/transactions")
+        return sorted(int(n.removeprefix("load=")) for n in names if n.startswith("load="))
+
+    def load_number(self, feed: str) -> int:
+        """The load that belongs to ``feed``: the one it had before, else the next free number.
+
+        Numbers and their owners are kept as empty folders, so an import that is
+        repeated after a failure finds its own load and never that of another feed.
+        """
+        if self.root is None:
+            raise ValueError("this store is read-only")
+        folder, owner = f"{self.root}/_imports/feeds", hashlib.sha256(feed.encode()).hexdigest()
+        taken = {}
+        for name in folder_names(self.spark, folder):
+            number, _, digest = name.partition("-")
+            taken[digest] = int(number)
+        if owner not in taken:
+            taken[owner] = 1 + max([-1, *taken.values(), *self.loads()])
+            make_folder(self.spark, f"{folder}/{taken[owner]}-{owner}")
+        return taken[owner]
 
 
 def given_store(spark: SparkSession, tables_dir: str, root: str | None = None) -> Store:

@@ -19,7 +19,7 @@ def rec(mid=A, name="Shop A", bdate="2025-01-02", ref="0001", tdate="2025-01-01"
 
 def run(spark, store, recs, load=0, start=1, **kw):
     files, records = feed(spark, [(load + 1, DEFAULT_HEADER, recs)], start_record=start)
-    res = run_import(staged(files, records), store, load, ["record_id"], **kw)
+    res = run_import(staged(files, records), store, f"feed {load}", ["record_id"], **kw)
     return {r.record_id: r for r in res.collect()}
 
 
@@ -145,12 +145,20 @@ def test_bad_header_rejects_the_file(spark, work):
     store = empty_store(spark, work + "/s")
     files, records = feed(spark, [(1, DEFAULT_HEADER.replace(',"Transaction Card Number"', ""), [rec()]),
                                   (2, DEFAULT_HEADER, [rec(ref="7")])])
-    res = {r.record_id: r.status for r in run_import(staged(files, records), store, 0, ["record_id"]).collect()}
+    res = {r.record_id: r.status for r in run_import(staged(files, records), store, "feed", ["record_id"]).collect()}
     assert res == {1: "bad_header", 2: "loaded"}
 
 
 def test_strict_lengths(spark, work):
     store = empty_store(spark, work + "/s")
     files, records = feed(spark, [(1, DEFAULT_HEADER, [rec(ctype="Visa"), rec(ctype="VI")])])
-    res = run_import(staged(files, records, strict=True), store, 0, ["record_id"])
+    res = run_import(staged(files, records, strict=True), store, "feed", ["record_id"])
     assert {r.record_id: r.status for r in res.collect()} == {1: "too_long", 2: "loaded"}
+
+
+def test_another_feed_adds_to_the_store(spark, work):
+    store = empty_store(spark, work + "/s")
+    for name, ref in (("monday", "1"), ("tuesday", "2"), ("tuesday", "2")):
+        files, records = feed(spark, [(1, DEFAULT_HEADER, [rec(ref=ref)])])
+        run_import(staged(files, records), store, name, ["record_id"])
+    assert sorted((r.id, r.batch_id) for r in store.table("transactions").collect()) == [(1, 1), (2, 2)]
