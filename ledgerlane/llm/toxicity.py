@@ -74,31 +74,41 @@ def subwords(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.concatenate(buckets), np.concatenate(passages), text_of_word[passage_starts]
 
 
-def fit(bags: list[np.ndarray], documents: np.ndarray, labels: np.ndarray, epochs: int = 14) -> SubwordModel:
+def _means(margins: np.ndarray, found: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The mean margin of each passage's subwords, worked out some passages at a time."""
+    out = np.zeros(len(sizes))
+    for a in range(0, len(sizes), 1 << 16):
+        own = slice(a, a + (1 << 16))
+        part = margins[found[starts[a] : starts[own][-1] + sizes[own][-1]]]
+        out[own] = np.add.reduceat(part, starts[own] - starts[a]) / sizes[own]
+    return out
+
+
+def fit(found: np.ndarray, sizes: np.ndarray, documents: np.ndarray, labels: np.ndarray, epochs: int = 14) -> SubwordModel:
     """Train embeddings and softmax together on the passages of labelled documents.
 
+    ``found`` has the subwords of all passages in turn, ``sizes`` the number of each passage's
+    (at least one) and ``documents`` its document, as a place in ``labels``.
+
     At first every passage has its document's label. Later each document is represented by
     its worst passage alone, which in a toxic one is the passage that made it so.
     """
     rng = np.random.default_rng(8)
     embeddings, softmax = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), rng.normal(0, 0.1, (DIMENSIONS + 1, 2))
     state = [np.zeros_like(embeddings), np.zeros_like(embeddings), np.zeros_like(softmax), np.zeros_like(softmax)]
-    sizes = np.array([len(b) for b in bags])
-    every, owner = np.concatenate(bags), np.repeat(np.arange(len(bags)), sizes)
-    step = 0
+    starts, step = np.cumsum(sizes) - sizes, 0
     for epoch in range(epochs):
-        chosen = np.arange(len(bags))
+        chosen = np.arange(len(sizes))
         if epoch >= 2:
-            model = SubwordModel(embeddings, softmax)
-            margin = np.bincount(owner, model.subword_margins()[every], minlength=len(bags)) / np.maximum(sizes, 1)
+            margin = _means(SubwordModel(embeddings, softmax).subword_margins(), found, starts, sizes)
             order = np.lexsort((-margin, documents))
             rank = np.arange(len(order)) - np.searchsorted(documents[order], documents[order])
             # Of clean documents the three worst, so that their many passages don't add up to an alarm.
             chosen = order[rank < np.where(labels[documents[order]] == 1, 1, 3)]
         for batch in np.array_split(rng.permutation(chosen), max(1, len(chosen) // (64 if epoch >= 2 else 1024))):
-            used = np.concatenate([bags[i] for i in batch])
+            used = np.concatenate([found[starts[i] : starts[i] + sizes[i]] for i in batch])
             at = np.repeat(np.arange(len(batch)), sizes[batch])
-            share = 1 / np.maximum(sizes[batch], 1)
+            share = 1 / sizes[batch]
             mean = np.stack([np.bincount(at, embeddings[used, d], minlength=len(batch)) for d in range(DIMENSIONS)], axis=1) * share[:, None]
             logits = np.column_stack([mean, np.ones(len(batch))]) @ softmax
             likely = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -128,21 +138,26 @@ def train(labelled: DataFrame, per_label: int = PER_LABEL) -> SubwordModel:
             texts = batch["text"].tolist()
             for a, b in blocks(texts):
                 bucket, passage, text = subwords(texts[a:b])
-                order = np.argsort(passage, kind="stable")
-                bags = np.split(bucket[order].astype(np.uint16), np.searchsorted(passage[order], np.arange(1, len(text))))
-                part = batch.iloc[a:b].iloc[text]
+                bucket = bucket[np.argsort(passage, kind="stable")].astype(np.uint16)
+                size = np.bincount(passage, minlength=len(text))
+                cuts = np.searchsorted(text, np.arange(1, b - a))
+                ends = np.append(0, np.cumsum(size))[cuts]
                 yield pd.DataFrame(
-                    {"doc_id": part["doc_id"].astype(str).array, "label": part["label"].array, "bag": [x.tobytes() for x in bags[: len(text)]]}
+                    {
+                        "doc_id": batch["doc_id"].iloc[a:b].astype(str).array,
+                        "label": batch["label"].iloc[a:b].array,
+                        "subwords": [x.tobytes() for x in np.split(bucket, ends)],
+                        "sizes": [x.astype(np.uint32).tobytes() for x in np.split(size, cuts)],
+                    }
                 )
 
-    found = sample.mapInPandas(extract, "doc_id string, label int, bag binary").toPandas()
-    if not len(found):
+    rows = sample.mapInPandas(extract, "doc_id string, label int, subwords binary, sizes binary").toPandas()
+    rows = rows.sort_values(["doc_id", "subwords"])
+    sizes = np.frombuffer(b"".join(rows["sizes"]), np.uint32).astype(np.int64)
+    if not len(sizes):
         return SubwordModel(np.zeros((BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS + 1, 2)))
-    found = found.sort_values(["doc_id", "bag"])
-    ids, documents = np.unique(found["doc_id"].to_numpy(str), return_inverse=True)
-    labels = np.zeros(len(ids), int)
-    labels[documents] = found["label"]
-    return fit([np.frombuffer(x, np.uint16).astype(np.int64) for x in found["bag"]], documents, labels)
+    documents = np.repeat(np.arange(len(rows)), [len(x) // 4 for x in rows["sizes"]])
+    return fit(np.frombuffer(b"".join(rows["subwords"]), np.uint16), sizes, documents, rows["label"].to_numpy(int))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
