@@ -19,7 +19,7 @@ from ledgerlane.llm import (
     sharding,
     toxicity,
 )
-from ledgerlane.llm.sampling import held_out
+from ledgerlane.llm.sampling import bounded_sample, held_out
 
 SHARDS = 16
 GOOD_QUALITY = 0.3
@@ -70,17 +70,21 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", "held_out", "lang_pred", "score", "spans")
 
 
-def labelled_documents(spark: SparkSession, folder: str, label: str) -> tuple[DataFrame, DataFrame]:
-    """All documents with ``held_out``, and those to learn from with the label as ``label``."""
+def labelled_documents(spark: SparkSession, folder: str, label: str, per_label: int) -> tuple[DataFrame, DataFrame]:
+    """All documents with ``held_out``, and about ``per_label`` of each label to learn from, with ``label``.
+
+    The sample is drawn among the labels, so it is small enough to broadcast and no text is shuffled.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text", "n_chars")
     docs = docs.withColumn("held_out", held_out(F.col("doc_id")))
     labels = table(spark, folder, "labels").select("doc_id", F.col(label).cast("int").alias("label"))
-    return docs, docs.where("NOT held_out").join(labels.distinct(), "doc_id")
+    known = labels.where(F.col("label").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
+    return docs, docs.join(F.broadcast(bounded_sample(known, "label", per_label, seed=1, on=["doc_id"])), "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is of good quality."""
-    docs, labelled = labelled_documents(spark, folder, "quality")
+    docs, labelled = labelled_documents(spark, folder, "quality", quality.PER_LABEL)
     model = quality.train(labelled, metadata=["n_chars"])
     scored = quality.score_quality(docs, model, metadata=["n_chars"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
@@ -88,7 +92,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic."""
-    docs, labelled = labelled_documents(spark, folder, "toxic")
+    docs, labelled = labelled_documents(spark, folder, "toxic", toxicity.PER_LABEL)
     scored = toxicity.score_toxicity(docs, toxicity.train(labelled))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
