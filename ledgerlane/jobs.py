@@ -8,7 +8,7 @@ Each job takes a session and the folder holding the feed tables
 ``spark.checkpoint.dir`` and return what they wrote.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import datetime as dt
@@ -23,12 +23,12 @@ from ledgerlane.operators import validate as V
 from ledgerlane.operators.validate import with_status
 from ledgerlane.plans import maintenance as M
 from ledgerlane.plans import reports as RP
+from ledgerlane.plans.csv_import import import_csv_lines
 from ledgerlane.plans.importer import run_import
-from ledgerlane.functions.fields import record_status
 from ledgerlane.session import materialize, new_work_dir
 from ledgerlane.sources import csv_text
-from ledgerlane.sources.feed import read_feed_files, read_feed_records, read_raw_lines
-from ledgerlane.sources.store import empty_store, given_store
+from ledgerlane.sources.feed import read_feed_files, read_feed_records, read_partner_lines, read_raw_lines
+from ledgerlane.sources.store import Store, empty_store, given_store
 
 RESULT_COLUMNS = [f.name for f in S.IMPORT_RESULT.fields]
 
@@ -67,6 +67,12 @@ TOP_RANGE = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
 UPDATED_TOP_RANGE = (dt.date(2025, 6, 1), dt.date(2025, 12, 31))
 # Mapping of a sender that writes the amount header in lower case.
 LOWERCASE_AMOUNT_MAPPING = {**S.DEFAULT_MAPPING, "amount": "Transaction amount"}
+# Header names of the partners' clearing files.
+PARTNER_MAPPING = {
+    "merchant_id": "MID", "merchant_name": "DBA Name", "batch_date": "Settle Date", "batch_ref_num": "Settle Ref",
+    "transaction_date": "Auth Date", "transaction_type": "Entry", "card_type": "Brand", "card_number": "PAN",
+    "amount": "Net Amount",
+}
 
 
 def _feed(spark, tables_dir):
@@ -89,7 +95,7 @@ def _view(spark, tables_dir):
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of raw CSV feed files, fields taken by default header name."""
-    return csv_text.scan_records(read_raw_lines(spark, tables_dir)).drop("_header_width", "_header")
+    return csv_text.scan_records(read_raw_lines(spark, tables_dir))
 
 
 def header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,12 +114,19 @@ def cast_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.cast_fields(read_feed_records(spark, tables_dir))
 
 
+def _quarantined(spark, checked, job):
+    V.write_rejects(checked, f"{new_work_dir(spark, job)}/rejects")
+    return checked.select("record_id", "status")
+
+
 def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.validate_rows(*_feed(spark, tables_dir))
+    """Status of every record; the rejected ones are also written to a quarantine folder."""
+    return _quarantined(spark, V.with_status(*_feed(spark, tables_dir)), "validate_rows")
 
 
 def validate_rows_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.validate_rows(*_feed(spark, tables_dir), strict=True)
+    """As :func:`validate_rows`, with shorter type names allowed."""
+    return _quarantined(spark, V.with_status(*_feed(spark, tables_dir), strict=True), "validate_rows_strict")
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +164,11 @@ def extract_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.merge_merchants(_ok(spark, tables_dir), _store(spark, tables_dir)["merchants"])
+    """Stored and new merchants; only the new ones are appended to the store."""
+    store = given_store(spark, tables_dir, new_work_dir(spark, "merge_merchants"))
+    merged = materialize(N.merge_merchants(_ok(spark, tables_dir), store.table("merchants")))
+    store.write_load("merchants", store.load_number("feed merchants"), merged.where("is_new"))
+    return merged
 
 
 def extract_card_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,9 +228,9 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed file and outcome, the records of one resumed import."""
-    res = resume_import(spark, tables_dir)
-    recs = read_feed_records(spark, tables_dir).select("record_id", "file_id")
-    return res.join(recs, "record_id").groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("records"))
+    store = given_store(spark, tables_dir, new_work_dir(spark, "import_summary"))
+    res = run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id", "file_id"])
+    return res.groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
 def updated_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,38 +242,33 @@ def updated_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def import_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse raw CSV files, check headers and import their records into a new store."""
-    return import_csv_lines(spark, read_raw_lines(spark, tables_dir), new_work_dir(spark, "import_csv_files"))
-
-
-def import_csv_lines(spark: SparkSession, lines: DataFrame, store_root: str) -> DataFrame:
-    """Import CSV feed lines (``file_name, line_no, text``) into a new store.
-
-    Feed order is (file_name, line_no). Files are ranked by name over one row
-    per file (the file listing, which the scan already holds on the driver),
-    and rank and line number form one sortable integer for the id numbering.
-    """
-    scanned = csv_text.scan_records(lines)
-    header = F.coalesce(F.col("_header"), F.array().cast("array<string>"))
-    header_ok = F.forall(F.array(*[F.lit(h) for h in S.DEFAULT_HEADERS]), lambda h: F.array_contains(header, h))
-    status = (
-        F.when(F.col("status") == S.MALFORMED_RECORD, F.lit(S.MALFORMED_RECORD))
-        .when(~header_ok, F.lit(S.BAD_HEADER))
-        .otherwise(record_status())
-    )
-    staged = scanned.withColumn("status", status).drop("_header", "_header_width")
-    files = materialize(
-        staged.select("file_name").distinct().select(
-            "file_name", F.row_number().over(Window.orderBy("file_name")).alias("_file_index")
-        )
-    )
-    staged = staged.join(files, "file_name").withColumn(
-        "ord", F.col("_file_index") * F.lit(1 << 32) + F.col("line_no")
-    ).drop("_file_index")
-    store = empty_store(spark, store_root)
-    res = run_import(materialize(staged), store, "csv files", ["file_name", "line_no"])
+    store = empty_store(spark, new_work_dir(spark, "import_csv_files"))
+    res = import_csv_lines(read_raw_lines(spark, tables_dir), store, "csv files")
     return res.select("file_name", "line_no", *RESULT_COLUMNS[1:])
 
 
+def import_partner_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the CSV files of partners, who use header names of their own, into the existing store."""
+    store = given_store(spark, tables_dir, new_work_dir(spark, "import_partner_files"))
+    lines = read_partner_lines(spark, tables_dir)
+    res = import_csv_lines(lines, store, "partner files", PARTNER_MAPPING, header_first=True)
+    return res.select(F.col("line_no").alias("line_id"), "file_name", *RESULT_COLUMNS[1:])
+
+
+def import_twice_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the feed into the store twice; the rows that each run added to every table."""
+    store = given_store(spark, tables_dir, new_work_dir(spark, "import_twice"))
+    counts = I.table_rows(store.tables(), "rows_before")
+    for feed, rows in (("feed", "rows_first"), ("feed sent again", "rows_second")):
+        run_import(_staged_feed(spark, tables_dir), store, feed, ["record_id"])
+        counts = counts.join(I.table_rows(store.tables(), rows), "table")
+    return counts.select(
+        "table", "rows_before",
+        (F.col("rows_first") - F.col("rows_before")).alias("first_added"),
+        (F.col("rows_second") - F.col("rows_first")).alias("second_added"),
+    )
+
+
 # --- store reports ---------------------------------------------------------------
 
 def settlement_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,24 +363,33 @@ def merchants_without_batches(spark: SparkSession, tables_dir: str) -> DataFrame
     return I.merchants_without_batches(st["merchants"], st["batches"])
 
 
+def _written_delete(spark, before, after, job):
+    root = new_work_dir(spark, job)
+    M.write_store(after, root)
+    return I.removed_rows(before, Store(spark, base={n: [f"{root}/{n}"] for n in S.STORE_TABLES}).tables())
+
+
 def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete the busiest merchant with its batches and transactions into a new store copy."""
     before = _store(spark, tables_dir)
-    root = new_work_dir(spark, "cascade_delete")
-    M.write_store(I.cascade_delete(before, HOT_MERCHANT), root)
-    after = {n: spark.read.schema(S.STORE_TABLES[n]).parquet(f"{root}/{n}") for n in S.STORE_TABLES}
-    rows = []
-    for name in S.STORE_TABLES:
-        b = before[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(I.TABLE_NAMES[name]).alias("table"), "n")
-        a = after[name].agg(F.count(F.lit(1)).alias("m")).select(F.lit(I.TABLE_NAMES[name]).alias("table"), "m")
-        rows.append(b.join(a, "table"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        "table", F.col("n").alias("rows_before"), (F.col("n") - F.col("m")).alias("rows_removed"),
-        F.col("m").alias("rows_after"),
-    )
+    return _written_delete(spark, before, I.cascade_delete(before, HOT_MERCHANT), "cascade_delete")
+
+
+def cascade_delete_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete the last batch, a card type or a transaction type with its transactions, each into a new store copy."""
+    before = _store(spark, tables_dir)
+    last = before["batches"].agg(F.max("id")).first()[0]
+    deletes = {
+        "batch": ("batches", F.col("id") == F.lit(last)),
+        "card_type": ("card_types", F.col("name") == "Visa"),
+        "transaction_type": ("transaction_types", F.col("name") == "Refund"),
+    }
+    counts = [
+        _written_delete(spark, before, I.delete_parents(before, name, gone), f"delete_{deleted}")
+        .select(F.lit(deleted).alias("deleted"), "*")
+        for deleted, (name, gone) in deletes.items()
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
 def rewrite_txns_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ class MappingError(ValueError):
     """The field-to-header mapping itself is unusable."""
 
 
+class HeaderError(ValueError):
+    """A feed file lacks a mapped header name."""
+
+
 def check_mapping(mapping: Mapping[str, str]) -> list[str]:
     """Header names of the nine fields in field order; every field must be mapped."""
     missing = [f for f in S.FIELDS if not mapping.get(f)]

@@ -1,6 +1,8 @@
 """Constraint checks the Parquet store cannot enforce, and cascading deletes."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane import schema as S
@@ -120,7 +122,62 @@ def cascade_delete(store: dict[str, DataFrame], merchant_id: int) -> dict[str, D
     }
 
 
+# Column of the transactions that refers to each table.
+TRANSACTION_PARENTS = {"batches": "batch_id", "card_types": "card_type_id", "transaction_types": "type_id"}
+
+
+def delete_parents(store: dict[str, DataFrame], name: str, gone: Column) -> dict[str, DataFrame]:
+    """The five tables without the rows of table ``name`` that meet ``gone``, and their transactions."""
+    gone = F.coalesce(gone, F.lit(False))
+    parent = TRANSACTION_PARENTS[name]
+    ids = store[name].where(gone).select(F.col("id").alias(parent)).distinct()
+    return store | {
+        name: store[name].where(~gone),
+        "transactions": store["transactions"].join(ids, parent, "left_anti"),
+    }
+
+
+def table_rows(store: dict[str, DataFrame], out: str) -> DataFrame:
+    """Rows of each table as column ``out``, copies included."""
+    counts = [
+        rows.agg(F.count(F.lit(1)).alias(out)).select(F.lit(TABLE_NAMES[name]).alias("table"), out)
+        for name, rows in store.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def removed_rows(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table, the rows before a delete, the removed ones and those left."""
+    return table_rows(before, "rows_before").join(table_rows(after, "rows_after"), "table").select(
+        "table", "rows_before", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"), "rows_after"
+    )
+
+
 # Reference SQL (DuckDB) of the integrity checks.
+PARENT_CASCADE_COUNTS_SQL = """
+WITH gone AS (
+  SELECT 'batch' AS deleted, 'store_batches' AS "table", id FROM store_batches
+  WHERE id = (SELECT max(id) FROM store_batches)
+  UNION ALL SELECT 'card_type', 'store_card_types', id FROM store_card_types WHERE name = 'Visa'
+  UNION ALL SELECT 'transaction_type', 'store_txn_types', id FROM store_txn_types WHERE name = 'Refund'
+), removed AS (
+  SELECT deleted, "table", count(*) AS n FROM gone GROUP BY ALL
+  UNION ALL
+  SELECT deleted, 'store_txns', count(*) FROM store_txns t JOIN (SELECT DISTINCT deleted, id FROM gone) g
+    ON g.id = CASE g.deleted WHEN 'batch' THEN t.batch_id WHEN 'card_type' THEN t.card_type_id ELSE t.type_id END
+  GROUP BY deleted
+), sizes AS (
+  SELECT 'store_merchants' AS "table", count(*) AS rows_before FROM store_merchants
+  UNION ALL SELECT 'store_batches', count(*) FROM store_batches
+  UNION ALL SELECT 'store_card_types', count(*) FROM store_card_types
+  UNION ALL SELECT 'store_txn_types', count(*) FROM store_txn_types
+  UNION ALL SELECT 'store_txns', count(*) FROM store_txns
+)
+SELECT d.deleted, s."table", rows_before, coalesce(n, 0) AS rows_removed, rows_before - coalesce(n, 0) AS rows_after
+FROM sizes s CROSS JOIN (VALUES ('batch'), ('card_type'), ('transaction_type')) d(deleted)
+LEFT JOIN removed r ON r.deleted = d.deleted AND r."table" = s."table"
+"""
+
 DANGLING_REFERENCES_SQL = """
 SELECT DISTINCT 'store_batches' AS "table", 'merchant_id' AS "column", id AS child_id, merchant_id AS missing_value
 FROM store_batches WHERE merchant_id NOT IN (SELECT id FROM store_merchants WHERE id IS NOT NULL)

@@ -16,11 +16,21 @@ KEY = ["bdate", "batch_ref_num", "mid"]
 PAIR = ["bdate", "batch_ref_num"]
 
 
+def first_names(records: DataFrame, order_col: str) -> DataFrame:
+    """One row per merchant id with the name of its first record.
+
+    Records are first reduced by hash to their distinct names, since picking a
+    text by order sorts its input.
+    """
+    names = records.groupBy(F.col("mid").alias("id"), FX.empty_if_null("merchant_name").alias("name")).agg(
+        F.min(order_col).alias("first_ord")
+    )
+    return names.groupBy("id").agg(F.min_by("name", "first_ord").alias("name"))
+
+
 def extract_merchants(ok: DataFrame) -> DataFrame:
     """One row per merchant id; the name of its first record in feed order wins."""
-    return ok.groupBy(F.col("mid").alias("id")).agg(
-        F.min_by(FX.empty_if_null("merchant_name"), "record_id").alias("name")
-    )
+    return first_names(ok, "record_id")
 
 
 def stored_merchant_names(merchants: DataFrame) -> DataFrame:
@@ -41,9 +51,9 @@ def merge_merchants(ok: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def type_groups(ok: DataFrame, name_col: str) -> DataFrame:
     """Type names grouped under the type collation: key, first spelling, first record."""
-    return ok.groupBy(FX.type_key(name_col).alias("k")).agg(
-        F.min_by(FX.empty_if_null(name_col), "record_id").alias("name"),
-        F.min("record_id").alias("first_ord"),
+    spellings = ok.groupBy(FX.empty_if_null(name_col).alias("spelling")).agg(F.min("record_id").alias("first_ord"))
+    return spellings.groupBy(FX.type_key("spelling").alias("k")).agg(
+        F.min_by("spelling", "first_ord").alias("name"), F.min("first_ord").alias("first_ord")
     )
 
 
@@ -81,11 +91,14 @@ def card_type_spellings(ok: DataFrame) -> DataFrame:
 
 def lookup_type(ok: DataFrame, name_col: str, stored: DataFrame, out: str) -> DataFrame:
     """Stored type id of each valid record's type name (null when none matches)."""
-    return (
-        ok.select("record_id", FX.type_key(name_col).alias("k"))
-        .join(stored_type_keys(stored), "k", "left")
-        .select("record_id", F.col("stored_id").alias(out))
+    names = ok.select("record_id", FX.empty_if_null(name_col).alias("spelling"))
+    ids = (
+        names.select("spelling").distinct()
+        .withColumn("k", FX.type_key("spelling"))
+        .join(stored_type_keys(stored), "k")
+        .select("spelling", F.col("stored_id").alias(out))
     )
+    return names.join(ids, "spelling", "left").select("record_id", out)
 
 
 def stored_batch_ids(batches: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def validate_rows(files: DataFrame, records: DataFrame, strict: bool = False) ->
     return with_status(files, records, strict).select("record_id", "status")
 
 
+def write_rejects(checked: DataFrame, path: str) -> None:
+    """Write the records that break a rule, with that rule as ``status``, to a new folder."""
+    checked.where(F.col("status") != S.OK).write.parquet(path)
+
+
 def reject_summary(files: DataFrame, records: DataFrame) -> DataFrame:
     """Rejected records per file and reason."""
     return (

@@ -1,5 +1,7 @@
 """Store maintenance: CSV export, date-partitioned rewrite, cascading delete output."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,11 @@ def feed_lines(view: DataFrame) -> DataFrame:
 def write_feed_csv(lines: DataFrame, path: str) -> None:
     """Write the lines as one CSV file with CRLF line ends, in line order.
 
-    A single ordered file is the deliverable, so the final write is one task;
-    the lines are ordered by a distributed range sort before it.
+    A single ordered file is the deliverable, so the final write is one task. It
+    sorts the lines itself, spilling to disk, since partitions merged into one
+    come in no promised order.
     """
-    lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("text").coalesce(1).write.mode(
-        "overwrite"
-    ).option("lineSep", "\r\n").text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("text").write.option("lineSep", "\r\n").text(path)
 
 
 def rewrite_by_date(txns: DataFrame, target: str) -> DataFrame:
@@ -44,22 +45,26 @@ def rewrite_by_date(txns: DataFrame, target: str) -> DataFrame:
 
     The rows are range-partitioned on (date, batch_id), so a busy date is
     split over several tasks and files. The new folder is written next to the
-    target and renamed into place only once complete; an existing target is
-    never replaced, so a half-written copy is never read as the table.
+    target and renamed into place only once complete, so a half-written copy is
+    never read as the table. A table that was there is kept beside it, under
+    the name of the target with ``.replaced-`` and a number of its own.
     """
-    staging = target.rstrip("/") + "._writing"
-    if path_exists(txns.sparkSession, target):
-        raise FileExistsError(target)
+    spark, target, run = txns.sparkSession, target.rstrip("/"), uuid.uuid4().hex
+    staging, replaced = f"{target}.writing-{run}", f"{target}.replaced-{run}"
     (
         txns.repartitionByRange("date", "batch_id")
         .sortWithinPartitions("date", "batch_id")
-        .write.mode("overwrite")
-        .partitionBy("date")
+        .write.partitionBy("date")
         .parquet(staging)
     )
-    if not rename_path(txns.sparkSession, staging, target):
+    replaces = path_exists(spark, target)
+    if replaces and not rename_path(spark, target, replaced):
+        raise OSError(f"could not move {target} to {replaced}")
+    if not rename_path(spark, staging, target):
+        if replaces:
+            rename_path(spark, replaced, target)
         raise OSError(f"could not move {staging} to {target}")
-    return txns.sparkSession.read.schema(S.TRANSACTIONS).parquet(target)
+    return spark.read.schema(S.TRANSACTIONS).parquet(target)
 
 
 def write_store(tables: dict[str, DataFrame], root: str) -> None:

@@ -1,6 +1,7 @@
 """Feed tables: the manifest of received files and their records as text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlane import schema as S
 
@@ -19,3 +20,10 @@ def read_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/raw_lines.parquet")
+
+
+def read_partner_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of partners' files; their number over all files stands for the line number."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/partner_lines.parquet").select(
+        "file_name", F.col("line_id").alias("line_no"), "text"
+    )

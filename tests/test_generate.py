@@ -6,9 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerlane import schema as S
-from ledgerlane.jobs import import_csv_lines
+from ledgerlane.plans.csv_import import import_csv_lines
 from ledgerlane.sources import csv_text
 from ledgerlane.sources.generate import generate_feed, write_feed_csv
+from ledgerlane.sources.store import empty_store
 
 
 def test_keys_change_every_fifth_record(spark):
@@ -35,7 +36,7 @@ def test_csv_round_trip_and_import(spark, work):
     lines = csv_text.read_csv_lines(spark, path)
     back = csv_text.scan_records(lines).select(*S.FIELDS)
     assert sorted(back.collect()) == sorted(feed.select(*S.FIELDS).collect())
-    res = import_csv_lines(spark, lines, os.path.join(work, "store"))
+    res = import_csv_lines(lines, empty_store(spark, os.path.join(work, "store")), "feed")
     counts = {r.status: r["count"] for r in res.groupBy("status").count().collect()}
     assert counts == {"loaded": 1003}
     assert res.agg(F.max("batch_id")).first()[0] == 1003 // 5 + 1
