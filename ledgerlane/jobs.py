@@ -167,7 +167,9 @@ def merge_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored and new merchants; only the new ones are appended to the store."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "merge_merchants"))
     merged = materialize(N.merge_merchants(_ok(spark, tables_dir), store.table("merchants")))
-    store.write_load("merchants", store.load_number("feed merchants"), merged.where("is_new"))
+    load = store.open_load("feed merchants")
+    store.write_load("merchants", load, merged.where("is_new"))
+    store.finish_load(load)
     return merged
 
 

@@ -1,5 +1,6 @@
 """Import rules beyond the golden file: replays, conflicts, type matching, rejects, reruns."""
 
+import os
 from decimal import Decimal
 
 import pytest
@@ -117,13 +118,76 @@ def test_first_name_wins_also_across_imports(spark, work):
     assert [tuple(r) for r in store.table("merchants").collect()] == [(int(A), "First")]
 
 
-def test_repeating_a_load_replaces_its_own_output(spark, work):
+def ids(store, table="transactions"):
+    return sorted(r.id for r in store.table(table).collect())
+
+
+def test_feed_sent_again_with_one_more_record_keeps_ids_unique(spark, work):
+    store = empty_store(spark, work + "/s")
+    run(spark, store, [rec(ref="1")], load=0)
+    run(spark, store, [rec(ref="2")], load=1, start=10)
+    out = run(spark, store, [rec(ref="1"), rec(ref="3")], load=0)
+    assert [out[i].status for i in (1, 2)] == ["already_imported", "loaded"]
+    assert ids(store) == ids(store, "batches") == [1, 2, 3]
+
+
+class Stopped(Exception):
+    """Stands for a driver that dies."""
+
+
+def stop_before(store, table, monkeypatch):
+    write = type(store).write_load
+
+    def stopping(self, name, load, rows):
+        if name == table:
+            raise Stopped
+        write(self, name, load, rows)
+
+    monkeypatch.setattr(type(store), "write_load", stopping)
+
+
+@pytest.mark.parametrize("table", ["merchants", "batches", "transactions"])
+def test_repeating_a_stopped_import_replaces_its_own_output(spark, work, monkeypatch, table):
     store = empty_store(spark, work + "/s")
     run(spark, store, [rec(ref="1")])
+    with monkeypatch.context() as m, pytest.raises(Stopped):
+        stop_before(store, table, m)
+        run(spark, store, [rec(ref="2"), rec(ref="3")], load=1, start=10)
+    out = run(spark, store, [rec(ref="2"), rec(ref="3")], load=1, start=10)
+    assert {r.status for r in out.values()} == {"loaded"}
+    assert ids(store) == ids(store, "batches") == [1, 2, 3]
+
+
+def test_another_feed_after_a_stopped_import(spark, work, monkeypatch):
+    store = empty_store(spark, work + "/s")
+    with monkeypatch.context() as m, pytest.raises(Stopped):
+        stop_before(store, "transactions", m)
+        run(spark, store, [rec(ref="1")], load=0)
     run(spark, store, [rec(ref="2")], load=1, start=10)
-    out = run(spark, store, [rec(ref="2")], load=1, start=10)
-    assert out[10].status == "loaded"
-    assert store.table("transactions").count() == 2
+    out = run(spark, store, [rec(ref="1")], load=0)
+    assert out[1].status == "loaded" and out[1].batch_id == 1
+    assert ids(store) == ids(store, "batches") == [1, 2]
+
+
+def test_continuing_the_last_batch_twice_loads_it_twice(spark, work):
+    store = empty_store(spark, work + "/s")
+    for loaded in (1, 2, 3):
+        run(spark, store, [rec(ref="1")], continue_last=True)
+        assert store.table("transactions").count() == loaded
+    assert store.table("batches").count() == 1
+
+
+def test_import_reads_no_stored_transactions_and_leaves_no_staged_tables(spark, work, monkeypatch):
+    root = spark.conf.get("spark.checkpoint.dir").removeprefix("file:") + "/ledgerlane/stage"
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    store = empty_store(spark, work + "/s")
+    run(spark, store, [rec(ref="1")])
+    read = type(store).table
+    names = []
+    monkeypatch.setattr(type(store), "table", lambda self, name, *a, **kw: names.append(name) or read(self, name, *a, **kw))
+    run(spark, store, [rec(ref="2")], load=1, start=10)
+    assert names and "transactions" not in names
+    assert set(os.listdir(root)) == before
 
 
 def test_mapping_must_name_all_fields(spark):
