@@ -1,7 +1,8 @@
 """Session helpers: where jobs may write, and how they cut lineage."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -66,6 +67,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_together(*writes: Callable[[], None]) -> None:
+    """Run independent writes at the same time and wait for all of them."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for job in [pool.submit(write) for write in writes]:
+            job.result()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -132,6 +132,10 @@ class Store:
         transactions. Both are taken from what the load wrote. ``stopped`` marks one that another
         feed found unfinished.
         """
+        note = f"{self.root}/_imports/largest_ids/{load}{STOPPED if stopped else '.json'}"
+        if load == BASE and not self.base:
+            write_text(self.spark, note, json.dumps(dict.fromkeys(S.STORE_TABLES, 0)))
+            return
         rows = {n: self.load_rows(n, load) for n in S.STORE_TABLES}
         used = rows["transactions"].select(F.col("batch_id").alias("id")).distinct()
         new = rows["batches"].join(used.withColumn("loaded", F.lit(True)), "id", "left").withColumn(
@@ -145,7 +149,7 @@ class Store:
         largest = self.largest_ids(load)
         for row in ids.groupBy("name").agg(F.max("id").alias("id")).collect():
             largest[row["name"]] = max(largest[row["name"]], row["id"] or 0)
-        write_text(self.spark, f"{self.root}/_imports/largest_ids/{load}{STOPPED if stopped else '.json'}", json.dumps(largest))
+        write_text(self.spark, note, json.dumps(largest))
 
     def known_batches(self, before_load: int) -> DataFrame:
         """Batches of the loads below a number. A batch that was continued has a row for each."""
