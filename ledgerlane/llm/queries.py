@@ -12,6 +12,7 @@ from ledgerlane.llm import (
     exact_dedup,
     html_text,
     language_id,
+    licenses,
     line_dedup,
     mixing,
     ngram_join,
@@ -24,6 +25,8 @@ from ledgerlane.llm.sampling import bounded_sample, held_out
 SHARDS = 16
 GOOD_QUALITY = 0.3
 TOXIC = 0.5
+# Phrases whose places are counted; the scan finds others and whole notices besides.
+COUNTED_LICENSES = ("mit license", "apache license", "general public license")
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +110,19 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     groups = ngram_join.similar_groups(table(spark, folder, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or copies, and where the best-known names stand."""
+    found = licenses.scan_licenses(table(spark, folder, "documents"))
+    counted = F.filter("found", lambda x: x["template"].isin(*COUNTED_LICENSES))
+    places = F.transform(counted, lambda x: x["first"])
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(counted).cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), labels(counted).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["similarity"])), F.lit(0.0)).alias("score"),
+    )
