@@ -14,20 +14,32 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from ledgerlane import schema as S
+from ledgerlane.operators import constraints as C
 from ledgerlane.operators import headers as H
 from ledgerlane.operators import integrity as I
 from ledgerlane.operators import normalize as N
 from ledgerlane.operators import profile as P
+from ledgerlane.operators import refunds as RF
+from ledgerlane.operators import renumbered as RN
 from ledgerlane.operators import replay as R
+from ledgerlane.operators import similar_names as SN
 from ledgerlane.operators import validate as V
 from ledgerlane.operators.validate import with_status
 from ledgerlane.plans import maintenance as M
 from ledgerlane.plans import reports as RP
-from ledgerlane.plans.csv_import import import_csv_lines
+from ledgerlane.plans.csv_import import checked_records, import_csv_lines
+from ledgerlane.plans.daily_totals import read_totals, refresh_totals, write_totals
 from ledgerlane.plans.importer import run_import
+from ledgerlane.plans.reload import reload_partial_batches as reload_batches
 from ledgerlane.session import materialize, new_work_dir
 from ledgerlane.sources import csv_text
-from ledgerlane.sources.feed import read_feed_files, read_feed_records, read_partner_lines, read_raw_lines
+from ledgerlane.sources.feed import (
+    read_feed_files,
+    read_feed_records,
+    read_partner_lines,
+    read_raw_lines,
+    read_staged_records,
+)
 from ledgerlane.sources.store import Store, empty_store, given_store
 
 RESULT_COLUMNS = [f.name for f in S.IMPORT_RESULT.fields]
@@ -226,6 +238,25 @@ def batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.batch_reconciliation(_ok(spark, tables_dir), st["batches"], st["transactions"])
 
 
+# --- the newest feed against the store ---------------------------------------------
+
+def refund_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored or staged refund with the sale that it reverses."""
+    rows = RF.all_transactions(_store(spark, tables_dir), read_staged_records(spark, tables_dir))
+    return RF.match_refunds(rows)
+
+
+def renumbered_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged batches whose transactions are stored under another batch key."""
+    st = _store(spark, tables_dir)
+    return RN.renumbered_batches(read_staged_records(spark, tables_dir), st["batches"], st["transactions"])
+
+
+def similar_merchant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names of stored and staged merchants that differ by one typing error."""
+    return SN.similar_merchants(_store(spark, tables_dir)["merchants"], read_staged_records(spark, tables_dir))
+
+
 # --- imports ------------------------------------------------------------------
 
 def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,6 +288,29 @@ def import_partner_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.select(F.col("line_no").alias("line_id"), "file_name", *RESULT_COLUMNS[1:])
 
 
+def refresh_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write daily totals of the store, import the feed and bring the totals up to date from its transactions."""
+    root = new_work_dir(spark, "refresh_daily_totals")
+    store = given_store(spark, tables_dir, f"{root}/store")
+    write_totals(store, f"{root}/totals")
+    run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id"])
+    before = refresh_totals(store, f"{root}/totals")
+    return read_totals(store, f"{root}/totals").select(
+        "merchant_id", "transaction_date", "card_type", "txn_count", "total",
+        F.coalesce(F.col("changed_by") > before, F.lit(False)).alias("changed"),
+    )
+
+
+def reload_partial_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the partly stored batches again from partners' files, into a new copy of the store."""
+    lines = read_partner_lines(spark, tables_dir)
+    copies = P.copied_files(lines, "file_name", ["file_line", "text"])
+    lines = lines.join(copies, "file_name", "left_anti")
+    done = reload_batches(checked_records(lines, PARTNER_MAPPING, header_first=True), _store(spark, tables_dir))
+    M.write_store(done.tables, new_work_dir(spark, "reload_partial_batches"))
+    return done.stored.select(F.col("line_no").alias("line_id"), "batch_id", "transaction_id", "type_id", "card_type_id")
+
+
 def import_twice_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the feed into the store twice; the rows that each run added to every table."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "import_twice"))
@@ -355,6 +409,16 @@ def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.check_references(_store(spark, tables_dir))
 
 
+def enforce_store_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the store without the rows that break a rule, which go to a quarantine; counts of these."""
+    root = new_work_dir(spark, "enforce_store_constraints")
+    enforced = C.enforce_constraints(_store(spark, tables_dir))
+    M.write_store(enforced.accepted, root)
+    for name, rows in enforced.refused.items():
+        rows.write.parquet(f"{root}/quarantine/{name}")
+    return C.refused_rows({n: spark.read.parquet(f"{root}/quarantine/{n}") for n in enforced.refused})
+
+
 def orphan_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = _store(spark, tables_dir)
     return I.orphan_batches(st["batches"], st["transactions"])

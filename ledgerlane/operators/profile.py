@@ -42,45 +42,45 @@ def repeated_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _encoded(records: DataFrame) -> list:
-    """The nine fields as non-null text that still tells null from every value."""
-    return [F.coalesce(F.concat(F.lit("v"), F.col(f)), F.lit("n")).alias(f"_e{i}") for i, f in enumerate(S.FIELDS)]
+def duplicate_files(records: DataFrame) -> DataFrame:
+    """Files whose records repeat an earlier file's records exactly, in any order."""
+    return copied_files(records, "file_id", list(S.FIELDS))
 
 
-def duplicate_files(records: DataFrame) -> DataFrame:
-    """Files whose records repeat an earlier file's records exactly (as multisets).
+def copied_files(rows: DataFrame, file: str, values: list[str]) -> DataFrame:
+    """``file, original`` of each file whose rows equal an earlier file's in the text columns ``values``.
 
     Every file gets an order-independent multiset signature (row count and sums
-    of three 32-bit hashes of each record); files with equal signatures are
+    of three 32-bit hashes of each row); files with equal signatures are
     candidates, and each candidate is then compared exactly, row group by row
     group, with the smallest file of its signature only, so no pairs are built.
     """
-    enc = records.select("file_id", *_encoded(records))
-    ecols = [c for c in enc.columns if c.startswith("_e")]
+    # Non-null text that still tells null from every value.
+    encoded = [F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")).alias(f"_e{i}") for i, c in enumerate(values)]
+    enc = rows.select(file, *encoded)
+    ecols = enc.columns[1:]
     h = F.xxhash64(*ecols)
     sig = materialize(
         enc.withColumn("_h1", F.pmod(h, F.lit(4294967296)))
         .withColumn("_h2", F.pmod(F.shiftrightunsigned(h, 32), F.lit(4294967296)))
         .withColumn("_h3", F.pmod(F.hash(*ecols).cast("bigint"), F.lit(4294967296)))
-        .groupBy("file_id")
+        .groupBy(file)
         .agg(
             F.count(F.lit(1)).alias("n"), F.sum("_h1").alias("s1"), F.sum("_h2").alias("s2"),
             F.sum("_h3").alias("s3"),
         )
     )
-    first = sig.groupBy("n", "s1", "s2", "s3").agg(F.min("file_id").alias("original"))
-    cands = sig.join(first, ["n", "s1", "s2", "s3"]).where(F.col("file_id") > F.col("original")).select(
-        "file_id", "original", "n"
-    )
-    groups = enc.groupBy("file_id", *ecols).agg(F.count(F.lit(1)).alias("c"))
-    mine = groups.join(cands.select("file_id", "original"), "file_id")
-    theirs = groups.withColumnRenamed("file_id", "original").withColumnRenamed("c", "oc")
+    first = sig.groupBy("n", "s1", "s2", "s3").agg(F.min(file).alias("original"))
+    cands = sig.join(first, ["n", "s1", "s2", "s3"]).where(F.col(file) > F.col("original")).select(file, "original")
+    groups = enc.groupBy(file, *ecols).agg(F.count(F.lit(1)).alias("c"))
+    mine = groups.join(cands, file)
+    theirs = groups.withColumnRenamed(file, "original").withColumnRenamed("c", "oc")
     agree = (
         mine.join(theirs, ["original", *ecols], "left")
-        .groupBy("file_id", "original")
+        .groupBy(file, "original")
         .agg(F.count_if(F.col("oc").isNull() | (F.col("oc") != F.col("c"))).alias("bad"))
     )
-    return agree.where(F.col("bad") == 0).select("file_id", "original")
+    return agree.where(F.col("bad") == 0).select(file, "original")
 
 
 def late_files(files: DataFrame) -> DataFrame:

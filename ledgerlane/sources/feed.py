@@ -23,7 +23,15 @@ def read_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_partner_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of partners' files; their number over all files stands for the line number."""
+    """Lines of partners' files; their number over all files stands for the line number.
+
+    ``file_line`` is the number within the file.
+    """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/partner_lines.parquet").select(
-        "file_name", F.col("line_id").alias("line_no"), "text"
+        "file_name", F.col("line_id").alias("line_no"), "text", F.col("line_no").alias("file_line")
     )
+
+
+def read_staged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records of the newest feed that passed validation and wait for their import."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/staged_records.parquet")

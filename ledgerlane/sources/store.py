@@ -97,6 +97,10 @@ class Store:
         names = folder_names(self.spark, f"{self.root}/_imports/largest_ids") if self.root is not None else []
         return {int(n.partition(".")[0]): n for n in sorted(names, key=lambda n: int(n.partition(".")[0]))}
 
+    def last_load(self) -> int:
+        """Number of the latest complete load; :data:`BASE` if there is none."""
+        return max([BASE, *self._notes()])
+
     def first_loads(self) -> list[int]:
         """The first complete load of every feed, without those that imported one again."""
         complete = {load for load, note in self._notes().items() if not note.endswith(STOPPED)}

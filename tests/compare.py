@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "feed_files", "feed_records", "raw_lines", "store_merchants", "store_batches",
-    "store_card_types", "store_txn_types", "store_txns",
+    "store_card_types", "store_txn_types", "store_txns", "staged_records", "partner_lines",
 )
 
 
