@@ -41,6 +41,8 @@ from ledgerlane.sources.feed import (
     read_staged_records,
 )
 from ledgerlane.sources.store import Store, empty_store, given_store
+from ledgerlane.streaming import feed_stream as FS
+from ledgerlane.streaming.arrivals import lay_out_feed, lay_out_lines
 
 RESULT_COLUMNS = [f.name for f in S.IMPORT_RESULT.fields]
 
@@ -325,6 +327,58 @@ def import_twice_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# --- streams over the received files, replayed in order of arrival ---------------------
+
+def _replayed(spark, tables_dir, job):
+    work, (files, records) = new_work_dir(spark, job), _feed(spark, tables_dir)
+    return work, files, *lay_out_feed(files, records, f"{work}/landing")
+
+
+def stream_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the feed into the store, one arriving file after another."""
+    work, files, records, _ = _replayed(spark, tables_dir, "stream_import")
+    return FS.stream_import(spark, records, files, given_store(spark, tables_dir, f"{work}/store"), f"{work}/checkpoint")
+
+
+def stream_partner_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import partners' CSV files into the store, one arriving file after another."""
+    work = new_work_dir(spark, "stream_partner_files")
+    lines = read_partner_lines(spark, tables_dir)
+    drops = lay_out_lines(lines, f"{work}/landing")
+    store = given_store(spark, tables_dir, f"{work}/store")
+    found = FS.stream_csv_files(spark, f"{work}/landing/drop=*", store, f"{work}/checkpoint", PARTNER_MAPPING)
+    drop = F.regexp_extract("file_name", "/drop=([0-9]+)/", 1).cast("int").alias("drop")
+    return (
+        found.select(drop, F.col("line_no").alias("file_line"), "status").join(drops, "drop")
+        .join(lines.select("file_name", "file_line", "line_no"), ["file_name", "file_line"])
+        .select(F.col("line_no").alias("line_id"), "file_name", "status")
+    )
+
+
+def stream_merchant_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals of valid records per merchant."""
+    work, files, records, _ = _replayed(spark, tables_dir, "stream_merchant_totals")
+    return FS.stream_merchant_totals(spark, records, files, f"{work}/totals", f"{work}/checkpoint")
+
+
+def arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and records that arrived on each day."""
+    work, _, _, about = _replayed(spark, tables_dir, "arrivals_by_day")
+    return FS.arrivals_by_day(spark, about, f"{work}/arrivals", f"{work}/checkpoint")
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invalid records with their reason."""
+    work, files, records, _ = _replayed(spark, tables_dir, "stream_quarantine")
+    return FS.stream_quarantine(spark, records, files, f"{work}/quarantine", f"{work}/checkpoint")
+
+
+def closed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of each batch once no record of it has come for seven days."""
+    work, files, records, _ = _replayed(spark, tables_dir, "closed_batches")
+    return FS.closed_batches(spark, records, files, f"{work}/closed", f"{work}/checkpoint")
+
+
 # --- store reports ---------------------------------------------------------------
 
 def settlement_view(spark: SparkSession, tables_dir: str) -> DataFrame:

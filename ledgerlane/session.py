@@ -95,6 +95,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
 
 
+def set_modified(spark: SparkSession, path: str, millis: int) -> None:
+    """Set a file's time of modification, on file systems that keep one (HDFS and local disks do)."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).setTimes(jpath, millis, -1)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing one that is there."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
