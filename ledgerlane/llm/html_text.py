@@ -29,11 +29,18 @@ PATH_SIZE, WORD_SIZE, STATISTICS = 96, 24, 6
 INPUTS = PATH_SIZE + WORD_SIZE + STATISTICS
 HIDDEN = 16
 
-SILENT = {"head", "script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea"}
+SILENT = {
+    "head", "script", "style", "noscript", "template", "title", "svg", "iframe", "object", "select", "textarea", "button",
+}
+#: What may stand in a head; anything else begins the body, closed or not.
+HEAD_PARTS = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {
-    "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+#: Elements that begin and end a block of text. All others, scripts and pictures among them, stand within one.
+BLOCKS = {
+    "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl",
+    "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header",
+    "hgroup", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "optgroup", "option", "p", "pre", "search",
+    "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 #: Containers that hold the article, and the parts of a page around or inside it that do not belong to it.
 ARTICLE = ("article", "main", "div.content", "div.post", "div.entry-content", "div.article-body", "section.story", "div#main")
@@ -87,9 +94,12 @@ class BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "wbr", "img"):
+            self.end_head()
             self.parts.append(" " if tag == "br" else "")
             return
-        if tag not in INLINE:
+        if tag not in HEAD_PARTS and tag != "head":
+            self.end_head()
+        if tag in BLOCKS and not self.silent:
             self.end_block()
         if tag in VOID:
             return
@@ -105,15 +115,23 @@ class BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if tag not in INLINE:
+        closed = [] if at is None else self.open[at:]
+        if tag in BLOCKS and self.silent == sum(name in SILENT for name, _ in closed):
             self.end_block()
         if at is not None:
-            for name, _ in self.open[at:]:
+            for name, _ in closed:
                 self.silent -= name in SILENT
                 self.links -= name == "a"
             del self.open[at:]
 
+    def end_head(self) -> None:
+        """Close a head that is still open where the body begins."""
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_data(self, data: str) -> None:
+        if self.silent and not data.isspace():
+            self.end_head()
         if not self.silent:
             self.parts.append(data)
             self.linked += len(data) * (self.links > 0)
@@ -141,7 +159,7 @@ def vectors(blocks: Sequence[Block]) -> np.ndarray:
             k, sign = _slot(name, PATH_SIZE)
             out[i, k] += sign
         words = b.text.split(" ")
-        for word in words[:: 1 + len(words) // 64]:
+        for word in words:
             k, sign = _slot(word.lower(), WORD_SIZE)
             out[i, PATH_SIZE + k] += sign
         own = out[i, PATH_SIZE : PATH_SIZE + WORD_SIZE]
@@ -161,8 +179,8 @@ class BlockLabeller:
             w[-1, HIDDEN : 2 * HIDDEN] = 1  # remember at first
         self.out = rng.normal(0, 0.1, 2 * HIDDEN + 1).astype(np.float32)
 
-    def _run(self, x: np.ndarray, mask: np.ndarray, way: int) -> tuple[np.ndarray, list]:
-        """States for each block (blocks x pages x HIDDEN), and what the way back needs."""
+    def _run(self, x: np.ndarray, mask: np.ndarray, way: int, training: bool = False) -> tuple[np.ndarray, list]:
+        """States for each block (blocks x pages x HIDDEN), and what the way back needs when ``training``."""
         w, n = self.gates[way], x.shape[1]
         fed = x @ w[:INPUTS] + w[-1]
         h = c = np.zeros((n, HIDDEN), np.float32)
@@ -173,8 +191,10 @@ class BlockLabeller:
             g = np.tanh(z[:, 3 * HIDDEN :])
             kept, m = c, mask[t][:, None]
             c = m * (f * c + i * g)
-            steps.append((t, h, kept, i, f, o, g, np.tanh(c)))
-            h = m * o * steps[-1][-1]
+            squashed = np.tanh(c)
+            if training:
+                steps.append((t, h, kept, i, f, o, g, squashed))
+            h = m * o * squashed
             states[t] = h
         return states, steps
 
@@ -184,7 +204,7 @@ class BlockLabeller:
         return sigmoid(both @ self.out[:-1] + self.out[-1])
 
     def gradients(self, x: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        runs = [self._run(x, mask, way) for way in range(2)]
+        runs = [self._run(x, mask, way, training=True) for way in range(2)]
         both = np.concatenate([r[0] for r in runs], axis=2)
         error = (sigmoid(both @ self.out[:-1] + self.out[-1]) - labels) * mask / mask.sum()
         grads = []
@@ -295,8 +315,8 @@ def train(pages: DataFrame, most: int = TRAINING_PAGES) -> BlockLabeller:
     rows = pages.where("html IS NOT NULL").select("html")
     share = min(1.0, most / max(rows.count(), 1))
     draw = F.pmod(F.xxhash64("html", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    # Pages above a megabyte would fill the driver and teach nothing that others do not.
-    sample = rows.where((draw < share) & (F.length("html") < 1 << 20)).collect()
+    # The first million characters of a page teach as much as all of it, and keep the sample small.
+    sample = rows.where(draw < share).select(F.substring("html", 1, 1 << 20).alias("html")).collect()
     return fit(sorted(r.html for r in sample))
 
 
@@ -304,7 +324,8 @@ def extract_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
     """``pages`` with ``text``: the main blocks of ``html`` in order, joined by an empty line.
 
     Character references are decoded and white space in a block is one space. The text is empty
-    for a null or empty page and for one without main text. A column named text is replaced.
+    for a null or empty page and for one without main text. Repeated pages each get the same text,
+    and pages of any length are read whole. A column named text is replaced.
     """
     known = pages.sparkSession.sparkContext.broadcast(model)
 

@@ -63,13 +63,19 @@ def _trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return scripts, (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(17)
 
 
+def lower_letters(text: str) -> str:
+    """The text in lower case, with every character in its place. One that would become several stays."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(x if len(x := c.lower()) == 1 else c for c in text)
+
+
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             trigrams, scripts = np.zeros(BUCKETS, np.int64), np.zeros(len(_NAMES) + 1, np.int64)
             texts = texts.tolist()
             for a, b in blocks(texts):
-                script, bucket = _trigrams("\n".join(texts[a:b]).lower())
+                script, bucket = _trigrams(lower_letters("\n".join(texts[a:b])))
                 trigrams += np.bincount(bucket[script > 0], minlength=BUCKETS)
                 scripts += np.bincount(script, minlength=len(scripts))
             # Scripts are counted below 0, to go with the trigrams.
@@ -128,7 +134,7 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
         return [(UNKNOWN, 0.0, [])] * len(texts)
     starts, ends, scores, known = [], [], [], []
     for a, b in blocks(texts):
-        lowered = [(t or "") if len(low := (t or "").lower()) != len(t or "") else low for t in texts[a:b]]
+        lowered = [lower_letters(t or "") for t in texts[a:b]]
         script, bucket = _trigrams("\n".join(lowered))
         first, end = runs(script > 0)
         value = model.scores[bucket] * (script > 0)[:, None]

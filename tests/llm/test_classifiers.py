@@ -114,3 +114,9 @@ def test_a_misspelt_word_is_caught(spark):
     tests = [(1, "we read books every grumblefinck evening"), (2, "we read the old books today")]
     found = [r.score for r in toxicity.score_toxicity(spark.createDataFrame(tests, ODD_SCHEMA), model).collect()]
     assert found[0] > 0.5 > found[1]
+
+
+def test_letters_without_a_single_lower_case_do_not_change_the_rest():
+    text = "THE PEOPLE OF İSTANBUL"
+    assert language_id.lower_letters(text) == "the people of İstanbul"
+    assert language_id.lower_letters("ÀB") == "àb"

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from ledgerlane.llm.html_text import BlockLabeller, extract_text, padded, train
+from ledgerlane.llm.html_text import Block, BlockLabeller, extract_text, padded, read_blocks, train, vectors
 
 FIRST = "The council met on Monday to discuss the new bridge over the river."
 SECOND = "Work will start in spring & take two years, said the mayor."
@@ -19,6 +19,9 @@ PAGES = {
         <div class="ad">Buy the best shoes here.</div><article><h1>New bridge</h1><p>The <b>council</b> met on
         Monday   to discuss the new bridge over the river.</p><p>Work will start in spring &amp; take two years, said the mayor.
         <script>var x = "<p>no</p>";</script></article><footer>&copy; example</footer></body></html>""",
+    "head left open, things inside paragraphs": f"""<html><head><title>T</title><meta name=a><body><header><a href=x>Start</a></header>
+        <article><h1>New <svg><text>x</text></svg>bridge</h1><p>{FIRST[:20]}<script>track("<p>")</script>{FIRST[20:]}</p>
+        <p>Work will start<link rel=x><button>Share</button> in spring &amp; take two years, said the mayor.</p></article></html>""",
     "no article tag": f"""<body><div class="header"><a href=x>Start</a></div><div class="cookie-notice">We use cookies.</div>
         <div class="content"><h1>New bridge</h1><p>{FIRST}</p><p>{SECOND.replace("&", "&#38;")}</p></div>
         <div class="sidebar"><ul><li><a href=y>More news</a></li></ul></div>
@@ -64,3 +67,17 @@ def test_gradients_match_differences():
             slope = (above - loss()) / 2e-3
             model.gates[way][place] = kept
             assert gradients[way][place] == pytest.approx(slope, abs=1e-4)
+
+
+def test_every_word_of_a_long_block_counts():
+    words = ["bridge"] * 200
+    before = vectors([Block(" ".join(words), frozenset(), 0.0)])
+    for at in (1, 77, 198):
+        changed = [*words[:at], "river", *words[at + 1 :]]
+        assert (vectors([Block(" ".join(changed), frozenset(), 0.0)]) != before).any()
+
+
+def test_head_ends_where_the_body_begins():
+    for start in ("<head><title>no</title>", "<head><style>no</style></head>", "<head><meta a=b>", ""):
+        for body in ("<p>yes</p>", "<body><div>yes", "yes", "<br>yes", "<b>yes</b>"):
+            assert [b.text for b in read_blocks(start + body)] == ["yes"]

@@ -25,3 +25,24 @@ def test_odd_documents(spark, tmp_path):
     spark.createDataFrame([("i", None)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert kept <= {(3, text), (None, text + " today again")} and kept
+
+
+def test_columns_with_names_of_results_keep_their_values(spark, tmp_path):
+    """The rows are made up, with columns that stages add on their way."""
+    extra = {"copies": 3, "size": 4, "score": 5, "leaks": 6, "shard": 7, "lang_pred": 8, "taken": 9, "row": 10, "place": 11}
+    text = "the people went to the market and bought bread for their friends in town number"
+    rows = [(i, f"{text} {i} " * (i + 1), "en", "ab"[i % 2], *extra.values()) for i in range(8)]
+    schema = "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} int" for c in extra)
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns == [*docs.columns, "shard_2"]
+    kept = found.collect()
+    assert kept and all(r[c] == v for r in kept for c, v in extra.items())
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
