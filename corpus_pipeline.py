@@ -15,32 +15,49 @@ from ledgerlane.session import materialize
 LEAST_LANGUAGE_SHARE = 0.25
 
 
+def carried(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and the whole row aside, where none of its own columns can replace any."""
+    return docs.select(*used, F.struct("*").alias("row"))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those mostly in no language that the corpus names."""
-    labelled = language_id.identify_languages(docs, language_id.train(docs))
+    """Drop documents without letters, null texts among them, and those mostly in no language that the corpus names.
+
+    Repeated rows are judged alike, and other columns stay as they are.
+    """
+    labelled = language_id.identify_languages(carried(docs, "text"), language_id.train(docs))
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE)
-    return labelled.where(known).select(docs.columns)
+    return labelled.where(known).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest doc_id.
+
+    Documents without words have no copies and stay; of rows that repeat id and text one does.
+    """
     return ngram_join.one_of_each_group(docs)
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    leaks = decontamination.with_leaks(docs, table(spark, sf_dir, "benchmark"))
-    return leaks.where(F.size("leaks") == 0).select(docs.columns)
+    """Drop documents that hold an item of the benchmark; null texts hold none. Without items all stay."""
+    leaks = decontamination.with_leaks(carried(docs, "text"), table(spark, sf_dir, "benchmark"))
+    return leaks.where(F.size("leaks") == 0).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights; a document comes once for each copy taken."""
-    return mixing.mixed_copies(mixing.mix_sources(docs)).select(docs.columns)
+    """Bring the sources to their target weights; a document comes once for each copy taken.
+
+    A null source is a source of its own. Documents without words add nothing and may go.
+    """
+    return mixing.mixed_copies(mixing.mix_sources(carried(docs, "doc_id", "text", "source"))).select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard that each document goes to."""
-    return sharding.with_shards(docs, [1.0] * SHARDS)
+    """Add the shard that each document goes to, as ``shard`` or, if documents have that column, ``shard_2``.
+
+    Copies of a document share a shard, and so do those with a null id.
+    """
+    return sharding.with_shards(docs, [1.0] * SHARDS, name="shard_2" if "shard" in docs.columns else "shard")
 
 
 STAGES = [

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import datetime as dt
 
 from ledgerlane import schema as S
+from ledgerlane.functions.fields import record_status
 from ledgerlane.operators import constraints as C
 from ledgerlane.operators import headers as H
 from ledgerlane.operators import integrity as I
@@ -40,6 +41,7 @@ from ledgerlane.sources.feed import (
     read_raw_lines,
     read_staged_records,
 )
+from ledgerlane.sources.generate import generate_feed as generated_feed
 from ledgerlane.sources.store import Store, empty_store, given_store
 from ledgerlane.streaming import feed_stream as FS
 from ledgerlane.streaming.arrivals import lay_out_feed, lay_out_lines
@@ -79,6 +81,8 @@ HOT_MERCHANT = 731905246618402917
 MERCHANT_RANGE = (dt.date(2024, 1, 1), dt.date(2025, 6, 30))
 TOP_RANGE = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
 UPDATED_TOP_RANGE = (dt.date(2025, 6, 1), dt.date(2025, 12, 31))
+# Buckets by batch of a store copy; one task joins one bucket.
+BUCKETS = 64
 # Mapping of a sender that writes the amount header in lower case.
 LOWERCASE_AMOUNT_MAPPING = {**S.DEFAULT_MAPPING, "amount": "Transaction amount"}
 # Header names of the partners' clearing files.
@@ -128,19 +132,15 @@ def cast_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.cast_fields(read_feed_records(spark, tables_dir))
 
 
-def _quarantined(spark, checked, job):
-    V.write_rejects(checked, f"{new_work_dir(spark, job)}/rejects")
-    return checked.select("record_id", "status")
-
-
 def validate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every record; the rejected ones are also written to a quarantine folder."""
-    return _quarantined(spark, V.with_status(*_feed(spark, tables_dir)), "validate_rows")
+    return V.write_checked(V.with_status(*_feed(spark, tables_dir)), new_work_dir(spark, "validate_rows"))
 
 
 def validate_rows_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`validate_rows`, with shorter type names allowed."""
-    return _quarantined(spark, V.with_status(*_feed(spark, tables_dir), strict=True), "validate_rows_strict")
+    checked = V.with_status(*_feed(spark, tables_dir), strict=True)
+    return V.write_checked(checked, new_work_dir(spark, "validate_rows_strict"))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,6 +268,15 @@ def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.groupBy("file_id", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
+def generate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import a synthetic feed with as many records as the real one into a new store; rows per table."""
+    n = read_feed_records(spark, tables_dir).count()
+    store = empty_store(spark, new_work_dir(spark, "generate_feed"))
+    records = generated_feed(spark, n).withColumns({"status": record_status(), "ord": F.col("record_id")})
+    run_import(records, store, f"{n} synthetic records", ["record_id"])
+    return I.table_rows(store.tables(), "rows", names=False)
+
+
 def updated_top_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resume the import, then rank merchants over the updated store."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "updated_top_merchants"))
@@ -385,6 +394,17 @@ def settlement_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _view(spark, tables_dir)
 
 
+def bucketed_settlement_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The settlement view over a copy of the store in buckets by batch."""
+    root = new_work_dir(spark, "by_batch")
+    name = root.rpartition("/")[2].replace("-", "_")
+    return RP.bucketed_view(M.write_by_batch(_store(spark, tables_dir), root, name, BUCKETS))
+
+
+def merchant_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RP.merchant_statements(_view(spark, tables_dir))
+
+
 def _first_batch(spark, tables_dir):
     key = RP.first_batch_key(_store(spark, tables_dir))
     if key is None:

@@ -137,10 +137,10 @@ def delete_parents(store: dict[str, DataFrame], name: str, gone: Column) -> dict
     }
 
 
-def table_rows(store: dict[str, DataFrame], out: str) -> DataFrame:
-    """Rows of each table as column ``out``, copies included."""
+def table_rows(store: dict[str, DataFrame], out: str, names: bool = True) -> DataFrame:
+    """Rows of each table as column ``out``, copies included, by the names used in reports or the plain ones."""
     counts = [
-        rows.agg(F.count(F.lit(1)).alias(out)).select(F.lit(TABLE_NAMES[name]).alias("table"), out)
+        rows.agg(F.count(F.lit(1)).alias(out)).select(F.lit(TABLE_NAMES[name] if names else name).alias("table"), out)
         for name, rows in store.items()
     ]
     return reduce(DataFrame.unionByName, counts)

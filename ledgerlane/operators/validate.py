@@ -46,9 +46,16 @@ def validate_rows(files: DataFrame, records: DataFrame, strict: bool = False) ->
     return with_status(files, records, strict).select("record_id", "status")
 
 
-def write_rejects(checked: DataFrame, path: str) -> None:
-    """Write the records that break a rule, with that rule as ``status``, to a new folder."""
-    checked.where(F.col("status") != S.OK).write.parquet(path)
+def write_checked(checked: DataFrame, path: str) -> DataFrame:
+    """Write every record's status in one pass, and the fields of the rejected ones.
+
+    The quarantine is the folder ``rejected=true``. Returns the status of all records.
+    """
+    bad = F.col("status") != S.OK
+    fields = [F.when(bad, F.col(f)).alias(f) for f in S.FIELDS]
+    rows = checked.select("record_id", "status", *fields, bad.alias("rejected"))
+    rows.write.partitionBy("rejected").parquet(path)
+    return checked.sparkSession.read.schema(rows.schema).parquet(path).select("record_id", "status")
 
 
 def reject_summary(files: DataFrame, records: DataFrame) -> DataFrame:

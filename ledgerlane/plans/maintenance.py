@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlane import schema as S
 from ledgerlane.functions.fields import csv_quote
 from ledgerlane.operators.ids import number_in_order
-from ledgerlane.session import materialize, path_exists, rename_path
+from ledgerlane.session import join_files, materialize, path_exists, rename_path
 
 
 def feed_lines(view: DataFrame) -> DataFrame:
@@ -31,13 +31,33 @@ def feed_lines(view: DataFrame) -> DataFrame:
 
 
 def write_feed_csv(lines: DataFrame, path: str) -> None:
-    """Write the lines as one CSV file with CRLF line ends, in line order.
+    """Write the lines as one CSV file ``feed.csv`` with CRLF line ends, in line order.
 
-    A single ordered file is the deliverable, so the final write is one task. It
-    sorts the lines itself, spilling to disk, since partitions merged into one
-    come in no promised order.
+    Ranges of lines are sorted and written in parallel, and the file system joins them.
     """
-    lines.repartition(1).sortWithinPartitions("line_no").select("text").write.option("lineSep", "\r\n").text(path)
+    lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("text").write.option(
+        "lineSep", "\r\n"
+    ).text(f"{path}/parts")
+    join_files(lines.sparkSession, f"{path}/parts", f"{path}/feed.csv")
+
+
+def write_by_batch(store: dict[str, DataFrame], root: str, name: str, buckets: int) -> dict[str, DataFrame]:
+    """Write transactions and batches in buckets by batch, so that joining them moves no rows.
+
+    Each batch carries the name of its merchant. The tables are registered as ``<name>_transactions``
+    and ``<name>_batches``.
+    """
+    spark = store["transactions"].sparkSession
+    merchants = store["merchants"].groupBy(F.col("id").alias("merchant_id")).agg(F.min("name").alias("merchant_name"))
+    batches = store["batches"].distinct().join(merchants, "merchant_id").withColumnRenamed("id", "batch_id")
+    out = {}
+    for table, rows in (("batches", batches), ("transactions", store["transactions"])):
+        (
+            rows.repartition(buckets, "batch_id").write.bucketBy(buckets, "batch_id").sortBy("batch_id")
+            .option("path", f"{root}/{table}").saveAsTable(f"{name}_{table}")
+        )
+        out[table] = spark.table(f"{name}_{table}")
+    return store | out
 
 
 def rewrite_by_date(txns: DataFrame, target: str) -> DataFrame:

@@ -27,6 +27,17 @@ def settlement_view(store: dict[str, DataFrame]) -> DataFrame:
     merchants = store["merchants"].groupBy(F.col("id").alias("merchant_id")).agg(
         F.min("name").alias("merchant_name")
     )
+    return _joined(store, batches.join(merchants, "merchant_id"))
+
+
+def bucketed_view(store: dict[str, DataFrame]) -> DataFrame:
+    """The same view over tables in buckets by batch, whose batches carry their merchants' names."""
+    return _joined(store, store["batches"].select(
+        "batch_id", F.col("date").alias("batch_date"), F.col("ref_num").alias("batch_ref_num"), "merchant_id", "merchant_name"
+    ))
+
+
+def _joined(store: dict[str, DataFrame], batches: DataFrame) -> DataFrame:
     card_types = store["card_types"].select(F.col("id").alias("card_type_id"), F.col("name").alias("card_type"))
     txn_types = store["transaction_types"].select(F.col("id").alias("type_id"), F.col("name").alias("transaction_type"))
     txns = store["transactions"].select(
@@ -34,7 +45,7 @@ def settlement_view(store: dict[str, DataFrame]) -> DataFrame:
         F.col("date").alias("transaction_date"), "card_number", "amount",
     )
     return (
-        txns.join(batches.join(merchants, "merchant_id"), "batch_id")
+        txns.join(batches, "batch_id")
         .join(card_types, "card_type_id")
         .join(txn_types, "type_id")
         .select(*VIEW_COLUMNS)
@@ -150,6 +161,36 @@ def daily_settlement(view: DataFrame) -> DataFrame:
     )
 
 
+def merchant_statements(view: DataFrame) -> DataFrame:
+    """Opening total, sales, refunds and closing total of every merchant's months, from first to last.
+
+    Months without transactions between them are included.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    zero = F.lit(0).cast("decimal(28,2)")
+
+    def sum_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("amount"))).cast("decimal(28,2)"), zero)
+
+    active = view.groupBy("merchant_id", month).agg(
+        F.count(F.lit(1)).alias("txn_count"), sum_where(F.col("amount") > 0).alias("sales"),
+        sum_where(F.col("amount") < 0).alias("refunds"),
+    )
+    months = active.groupBy("merchant_id").agg(
+        F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    earlier = Window.partitionBy("merchant_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    filled = months.join(active, ["merchant_id", "month"], "left").select(
+        "merchant_id", "month", F.coalesce("txn_count", F.lit(0)).alias("txn_count"),
+        F.coalesce("sales", zero).alias("sales"), F.coalesce("refunds", zero).alias("refunds"),
+    )
+    opening = F.coalesce(F.sum(F.col("sales") + F.col("refunds")).over(earlier), zero).cast("decimal(28,2)")
+    return filled.withColumn("opening", opening).select(
+        "merchant_id", "month", "opening", "txn_count", "sales", "refunds",
+        (F.col("opening") + F.col("sales") + F.col("refunds")).cast("decimal(28,2)").alias("closing"),
+    )
+
+
 def top_merchants_by_month(view: DataFrame, k: int = 10) -> DataFrame:
     totals = _totals(
         view.withColumn("month", F.trunc("transaction_date", "month")), "month", "merchant_id", "merchant_name"
@@ -285,6 +326,24 @@ SELECT transaction_date, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(28,
 FROM view GROUP BY transaction_date
 """
 
+MONTHLY_STATEMENTS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
+, span AS (
+  SELECT merchant_id, unnest(generate_series(date_trunc('month', min(transaction_date)),
+         date_trunc('month', max(transaction_date)), INTERVAL 1 MONTH)) AS month
+  FROM view GROUP BY merchant_id
+), s AS (
+  SELECT span.merchant_id, CAST(span.month AS DATE) AS month, count(transaction_id) AS txn_count,
+         coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS sales,
+         coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS refunds
+  FROM span LEFT JOIN view v
+    ON v.merchant_id = span.merchant_id AND date_trunc('month', v.transaction_date) = span.month
+  GROUP BY ALL
+), t AS (SELECT *, sum(sales + refunds) OVER (PARTITION BY merchant_id ORDER BY month) AS closing FROM s)
+SELECT merchant_id, month, CAST(closing - sales - refunds AS DECIMAL(28, 2)) AS opening, txn_count,
+       CAST(sales AS DECIMAL(28, 2)) AS sales, CAST(refunds AS DECIMAL(28, 2)) AS refunds,
+       CAST(closing AS DECIMAL(28, 2)) AS closing FROM t
+"""
+
 MONTHLY_TOP_TEN_MERCHANTS_SQL = SETTLEMENT_VIEW_CTE_SQL + """
 SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY total DESC, merchant_id) AS INTEGER) AS rank,
        merchant_id, merchant_name, txn_count, total

@@ -95,6 +95,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
 
 
+def join_files(spark: SparkSession, folder: str, target: str) -> None:
+    """Make one file of the part files in ``folder``, in the order of their names.
+
+    HDFS joins them without copying. On other file systems they are copied one after another.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [jvm.org.apache.hadoop.fs.Path(f"{folder}/{n}") for n in sorted(folder_names(spark, folder)) if n.startswith("part-")]
+    goal = jvm.org.apache.hadoop.fs.Path(target)
+    fs = goal.getFileSystem(conf)
+    if fs.getScheme() == "hdfs" and parts:
+        fs.rename(parts[0], goal)
+        if parts[1:]:
+            rest = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+            for i, part in enumerate(parts[1:]):
+                rest[i] = part
+            fs.concat(goal, rest)
+        return
+    out = fs.create(goal, False)
+    try:
+        for part in parts:
+            source = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+
+
 def set_modified(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's time of modification, on file systems that keep one (HDFS and local disks do)."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -90,9 +90,10 @@ def test_fingerprints_tell_batches_apart(spark, tables):
 
 def test_rejects_and_valid_records_make_up_the_feed(spark, tables, work):
     checked = validate.with_status(*jobs._feed(spark, tables))
-    validate.write_rejects(checked, work + "/rejects")
-    rejects = [(r.record_id, r.status, r.amount) for r in spark.read.parquet(work + "/rejects").collect()]
+    statuses = validate.write_checked(checked, work + "/checked").collect()
+    rejects = [(r.record_id, r.status, r.amount) for r in spark.read.parquet(work + "/checked/rejected=true").collect()]
     assert rejects == [(4, "bad_amount", "x")]
+    assert sorted(map(tuple, statuses)) == sorted((r.record_id, r.status) for r in checked.collect())
     assert checked.where("status = 'ok'").count() + len(rejects) == checked.count() == 6
 
 
@@ -109,6 +110,6 @@ def test_rewritten_table_replaces_the_old_one_whole(spark, tables, work):
 def test_exported_file_is_in_line_order(spark, work):
     lines = spark.range(1, 2001).selectExpr("id AS line_no", "concat('line ', id) AS text").repartition(7)
     maintenance.write_feed_csv(lines, work + "/csv")
-    (path,) = glob.glob(work + "/csv/*.txt")
+    (path,) = glob.glob(work + "/csv/*.csv")
     with open(path, newline="") as f:
         assert f.read() == "".join(f"line {n}\r\n" for n in range(1, 2001))
