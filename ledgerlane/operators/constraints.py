@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlane import schema as S
 from ledgerlane.functions import fields as FX
 from ledgerlane.operators.integrity import TABLE_NAMES
 from ledgerlane.session import materialize

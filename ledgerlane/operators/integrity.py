@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane import schema as S
-from ledgerlane.functions import fields as FX
 
 # Table names used in reports, per store table.
 TABLE_NAMES = {

@@ -1,4 +1,4 @@
-"""Small feeds built in memory for tests (all values made up)."""
+"""Small feeds built in memory for tests. The 13 golden records are a fixed sample import; other values are made up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
