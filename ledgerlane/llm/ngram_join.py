@@ -15,7 +15,7 @@ compared only within a cluster, in units of bounded size. In a cluster larger th
 that link with a common pivot are settled by that one comparison; only the others are
 compared with the whole cluster.
 
-Shingles and sets are known by 64-bit hashes.
+Sets are known by 64-bit hashes, shingles by 32 bits of theirs and the range of the hash space that they fall in.
 """
 
 from collections.abc import Iterator
