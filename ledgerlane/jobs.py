@@ -28,6 +28,7 @@ from ledgerlane.operators import validate as V
 from ledgerlane.operators.validate import with_status
 from ledgerlane.plans import maintenance as M
 from ledgerlane.plans import reports as RP
+from ledgerlane.plans import retry as RT
 from ledgerlane.plans.csv_import import checked_records, import_csv_lines
 from ledgerlane.plans.daily_totals import read_totals, refresh_totals, write_totals
 from ledgerlane.plans.importer import run_import
@@ -69,6 +70,13 @@ def resume_import(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.select(*RESULT_COLUMNS)
 
 
+def retry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resume the import, then repair the records that it rejected and load them into their batches."""
+    store = given_store(spark, tables_dir, new_work_dir(spark, "retry_rejects"))
+    run_import(_staged_feed(spark, tables_dir), store, "feed", ["record_id"])
+    return RT.retry_rejects(store, "feed", ["record_id"]).select(*RESULT_COLUMNS)
+
+
 def import_continue_last(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`resume_import`, but the last stored batch is continued, not skipped."""
     store = given_store(spark, tables_dir, new_work_dir(spark, "import_continue_last"))

@@ -41,6 +41,10 @@ BASE = -1
 STOPPED = ".stopped.json"
 
 
+def feed_digest(feed: str) -> str:
+    return hashlib.sha256(feed.encode()).hexdigest()
+
+
 @dataclass
 class Store:
     spark: SparkSession
@@ -107,6 +111,12 @@ class Store:
         first = {digest: load for load, digest in sorted(self._owners().items(), reverse=True) if load in complete}
         return sorted(first.values())
 
+    def complete_loads(self, feed: str) -> list[int]:
+        """Numbers of the loads that imported ``feed`` to the end, ascending."""
+        digest = feed_digest(feed)
+        complete = {load for load, note in self._notes().items() if not note.endswith(STOPPED)}
+        return sorted(load for load, owner in self._owners().items() if owner == digest and load in complete)
+
     def open_load(self, feed: str) -> int:
         """The number under which ``feed`` is to be imported now.
 
@@ -115,7 +125,7 @@ class Store:
         feed; a load that another feed left unfinished then counts with what it has written.
         """
         self._check_writable()
-        owners, digest = self._owners(), hashlib.sha256(feed.encode()).hexdigest()
+        owners, digest = self._owners(), feed_digest(feed)
         stored = [int(n.removeprefix("load=")) for n in folder_names(self.spark, f"{self.root}/transactions")
                   if n.startswith("load=")]
         last = max([BASE, *owners, *stored])
@@ -155,11 +165,20 @@ class Store:
             largest[row["name"]] = max(largest[row["name"]], row["id"] or 0)
         write_text(self.spark, note, json.dumps(largest))
 
-    def known_batches(self, before_load: int) -> DataFrame:
-        """Batches of the loads below a number. A batch that was continued has a row for each."""
+    def known_batches(self, before_load: int, reopened: int | None = None) -> DataFrame:
+        """Batches of the loads below a number. A batch that was continued has a row for each.
+
+        What the load ``reopened`` added counts as without transactions.
+        """
         path = f"{self.root}/_imports/batches"
         rows = self._written(path, KNOWN_BATCHES, lambda load: load < before_load)
-        return self.spark.createDataFrame([], KNOWN_BATCHES) if rows is None else rows
+        if rows is None:
+            return self.spark.createDataFrame([], KNOWN_BATCHES)
+        if reopened is None:
+            return rows
+        others = self._written(path, KNOWN_BATCHES, lambda load: (load < before_load) & (load != reopened))
+        own = self._written(path, KNOWN_BATCHES, lambda load: load == reopened)
+        return others.unionByName(own.withColumn("loaded", F.lit(False)))
 
     def largest_ids(self, before_load: int) -> dict[str, int]:
         """Largest id of every table in the loads below a number; 0 for an empty table."""

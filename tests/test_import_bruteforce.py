@@ -17,10 +17,14 @@ def type_key(name):
     return "".join(ch for ch in s if not unicodedata.combining(ch)).casefold()
 
 
-def sequential_import(con, with_store):
-    recs = con.sql(CHECKED_RECORDS_SQL + """
+def checked(con, records="feed_records"):
+    return con.sql(CHECKED_RECORDS_SQL.replace("feed_records", records) + """
         SELECT c.record_id, c.status, o.mid, o.bdate, o.batch_ref_num, c.merchant_name, c.transaction_type, c.card_type
         FROM checked c LEFT JOIN ok o USING (record_id) ORDER BY c.record_id""").fetchall()
+
+
+def stored(con, with_store):
+    """Batches, ids of those with transactions, types and the largest transaction id."""
     if with_store:
         sb = con.sql("SELECT id, date, ref_num, merchant_id FROM store_batches").fetchall()
         used = {r[0] for r in con.sql("SELECT DISTINCT batch_id FROM store_txns").fetchall()}
@@ -29,6 +33,10 @@ def sequential_import(con, with_store):
         max_txn = con.sql("SELECT coalesce(max(id), 0) FROM store_txns").fetchall()[0][0]
     else:
         sb, used, types, max_txn = [], set(), {"ct": [], "tt": []}, 0
+    return sb, used, types, max_txn
+
+
+def sequential_import(recs, sb, used, types, max_txn):
     stored, loaded_ids, pairs = {}, {}, set()
     for bid, d, ref, m in sb:
         key = (d, ref, m)
@@ -80,6 +88,11 @@ def sequential_import(con, with_store):
     return out
 
 
+def by_record(results):
+    return {r.record_id: (r.status, r.transaction_id, r.batch_id, r.merchant_id, r.type_id, r.card_type_id)
+            for r in results.collect()}
+
+
 def _dirs():
     root = os.environ["TEST_DATA_DIR"]
     return [d for d in (os.path.join(root, "sf0.001"), os.path.join(root, "odd")) if os.path.isdir(d)]
@@ -89,7 +102,34 @@ def _dirs():
 @pytest.mark.parametrize("job,with_store", [(jobs.import_feed, False), (jobs.resume_import, True)],
                          ids=["import_feed", "resume_import"])
 def test_import_matches_sequential(spark, tables, job, with_store):
-    expected = sequential_import(duck(tables), with_store)
-    got = {r.record_id: (r.status, r.transaction_id, r.batch_id, r.merchant_id, r.type_id, r.card_type_id)
-           for r in job(spark, tables).collect()}
-    assert got == expected
+    con = duck(tables)
+    assert by_record(job(spark, tables)) == sequential_import(checked(con), *stored(con, with_store))
+
+
+REPAIRED_SQL = CHECKED_RECORDS_SQL + r"""
+SELECT record_id, file_id, line_no, trim(merchant_id, ' ') AS merchant_id, merchant_name,
+       regexp_replace(batch_date, '^(\d{4})(/(\d\d)/|(\d\d))(\d\d)$', '\1-\3\4-\5') AS batch_date, batch_ref_num,
+       regexp_replace(transaction_date, '^(\d{4})(/(\d\d)/|(\d\d))(\d\d)$', '\1-\3\4-\5') AS transaction_date,
+       transaction_type, card_type, card_number, replace(regexp_replace(amount, '^[$]', ''), ',', '') AS amount
+FROM checked WHERE status NOT IN ('ok', 'bad_header')
+"""
+
+
+@pytest.mark.parametrize("tables", _dirs(), ids=os.path.basename)
+def test_retry_matches_sequential(spark, tables):
+    con = duck(tables)
+    batches, used, types, largest = stored(con, True)
+    records = checked(con)
+    first = sequential_import(records, batches, used, types, largest)
+    # The store after the first import, whose batches still take records.
+    for rid, _, mid, date, ref, _, transaction_type, card_type in records:
+        status, txn, batch, _, type_id, card_type_id = first[rid]
+        if status == "loaded":
+            largest = max(largest, txn)
+            batches.append((batch, date, ref, mid))
+            types["tt"].append((type_id, transaction_type))
+            types["ct"].append((card_type_id, card_type))
+    con.sql("CREATE TABLE repaired_records AS " + REPAIRED_SQL)
+    expected = sequential_import(checked(con, "repaired_records"), batches, used, types, largest)
+    assert "loaded" in {status for status, *_ in expected.values()}
+    assert by_record(jobs.retry_rejects(spark, tables)) == expected

@@ -8,6 +8,7 @@ from feeds import DEFAULT_HEADER, feed, record, staged
 
 from ledgerlane.operators.headers import MappingError, header_status
 from ledgerlane.plans.importer import ReplayError, run_import
+from ledgerlane.plans.retry import retry_rejects
 from ledgerlane.sources.store import Store, empty_store
 
 A, B = "111111111111111111", "222222222222222222"
@@ -190,6 +191,32 @@ def test_import_reads_no_stored_transactions_and_leaves_no_staged_tables(spark,
     assert set(os.listdir(root)) == before
 
 
+def test_repaired_rejects_join_their_batches_once(spark, work, monkeypatch):
+    store = empty_store(spark, work + "/s")
+    run(spark, store, [rec(ref="old")], load=0)
+    run(spark, store, [rec(ref="1")], load=1, start=10)
+    sent = [
+        rec(ref="2"), rec(ref="2", amount="$1,045.10"), rec(ref="1", bdate="2025/01/02"), rec(ref="3", tdate="20250101"),
+        rec(ref="2", mid=f" {A} "), rec(ref="2", mid=B + " "), rec(ref="2", amount="12abc"),
+    ]
+    run(spark, store, sent, load=2, start=20)
+    with monkeypatch.context() as m, pytest.raises(Stopped):
+        stop_before(store, "transactions", m)
+        retry_rejects(store, "feed 2", ["record_id"])
+    got = {r.record_id: (r.status, r.transaction_id, r.batch_id) for r in retry_rejects(store, "feed 2", ["record_id"]).collect()}
+    assert got == {
+        21: ("loaded", 3, 2), 22: ("already_imported", None, None), 23: ("loaded", 4, 3), 24: ("loaded", 5, 2),
+        25: ("batch_key_conflict", None, None), 26: ("bad_amount", None, None),
+    }
+    # The whole job again: the feed, then its rejects.
+    run(spark, store, sent, load=2, start=20)
+    again = retry_rejects(store, "feed 2", ["record_id"])
+    assert "loaded" not in {r.status for r in again.collect()}
+    assert ids(store) == [1, 2, 3, 4, 5] and ids(store, "batches") == [1, 2, 3]
+    with pytest.raises(ValueError):
+        retry_rejects(store, "never sent", ["record_id"])
+
+
 def test_mapping_must_name_all_fields(spark):
     files, _ = feed(spark, [(1, DEFAULT_HEADER, [])])
     with pytest.raises(MappingError):
