@@ -4,7 +4,8 @@ import random
 
 import numpy as np
 
-from ledgerlane.llm.decontamination import SIMILARITY, Items, find_leaks, with_leaks
+from ledgerlane.llm import decontamination
+from ledgerlane.llm.decontamination import BITS, RADIUS, SIMILARITY, Items, as_blocks, find_leaks, with_leaks, within_radius
 from ledgerlane.llm.words import shingle_hashes, word_hashes
 
 
@@ -58,12 +59,44 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, leaks int")
     found = sorted((str(r.doc_id), [(x.item_id, x.start, x.words) for x in r.leaks]) for r in with_leaks(docs, benchmark).collect())
     assert found == [
-        ("1", []), ("2", []), ("3", []), ("4", [("a", 0, 30)]), ("4", [("a", 0, 30)]), ("5", [("a", 30_000, 30)]), ("6", []),
+        ("1", []), ("2", []), ("3", [("short", 0, 2)]), ("4", [("a", 0, 30)]), ("4", [("a", 0, 30)]), ("5", [("a", 30_000, 30)]), ("6", []),
         ("None", [("a", 0, 30)]),
     ]
     assert with_leaks(docs.limit(0), benchmark).collect() == []
     assert all(r.leaks == [] for r in with_leaks(docs, benchmark.limit(0)).collect())
 
 
+def test_items_in_several_passes_give_the_leaks_of_one(spark, monkeypatch):
+    rng = random.Random(6)
+    stem = text_of(rng, 12)
+    # Items that begin alike, so that the weights of their shingles depend on items of other passes.
+    passages = [stem + text_of(rng, rng.randint(4, 40)) for _ in range(30)] + [["yes", "it", "is"], stem[:5]]
+    benchmark = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    texts = []
+    for passage in passages * 2:
+        copy = list(passage)
+        for _ in range(rng.choice([0, 1, 2])):
+            copy[rng.randrange(len(copy))] = "edited"
+        texts.append(" ".join(text_of(rng, 30) + copy + text_of(rng, 30)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def leaks():
+        return {r.doc_id: [(x.item_id, x.start, x.words, round(x.similarity, 9)) for x in r.leaks] for r in with_leaks(docs, benchmark).collect()}
+
+    once = leaks()
+    assert sum(map(len, once.values())) > 40
+    monkeypatch.setattr(decontamination, "CHARS_PER_PASS", 1200)
+    assert leaks() == once
+
+
+def test_blocks_miss_no_fingerprint_within_the_radius():
+    rng = np.random.default_rng(3)
+    bits = rng.integers(0, 2, (40, BITS)).astype(bool)
+    near = bits[rng.integers(0, 40, 600)] ^ (rng.random((600, BITS)) < rng.uniform(0.2, 0.45, (600, 1)))
+    distance = (near[:, None] != bits[None]).sum(axis=2)
+    found = within_radius(as_blocks(near), as_blocks(bits))
+    assert sorted(map(tuple, found.tolist())) == sorted(map(tuple, np.argwhere(distance <= RADIUS).tolist()))
+
+
 def test_no_items():
     assert find_leaks(np.arange(9, dtype=np.uint64), Items([], [])) == []
