@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlane.llm.sampling import bounded_sample
-from ledgerlane.llm.words import blocks, code_points, runs
+from ledgerlane.llm.words import blocks, code_points, cut_texts, runs
 
 UNKNOWN = "und"
 #: Training documents for each language, about.
@@ -133,8 +133,9 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
     if not model.languages:
         return [(UNKNOWN, 0.0, [])] * len(texts)
     starts, ends, scores, known = [], [], [], []
-    for a, b in blocks(texts):
-        lowered = [lower_letters(t or "") for t in texts[a:b]]
+    parts, places = cut_texts(texts)
+    for a, b in blocks(parts):
+        lowered = [lower_letters(t) for t in parts[a:b]]
         script, bucket = _trigrams("\n".join(lowered))
         first, end = runs(script > 0)
         value = model.scores[bucket] * (script > 0)[:, None]
@@ -151,6 +152,15 @@ def label_texts(texts: list[str | None], model: LanguageModel) -> list[tuple[str
             ends.append(end[part] - offsets[k])
             scores.append(word[part])
             known.append(written[part].any(axis=1))
+    # Words of a text that was cut go together again, at their places in the whole.
+    for i in np.flatnonzero(np.diff(places) > 1):
+        at = 0
+        for k in range(places[i], places[i + 1]):
+            starts[k], ends[k], at = starts[k] + at, ends[k] + at, at + len(parts[k])
+    starts, ends, scores, known = (
+        [x[a] if b - a == 1 else np.concatenate(x[a:b]) for a, b in zip(places, places[1:])]
+        for x in (starts, ends, scores, known)
+    )
     out = []
     for first, end, known_word, path in zip(starts, ends, known, best_path(scores), strict=True):
         if not len(path):

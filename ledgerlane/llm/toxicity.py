@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.llm.language_id import letter_scripts
 from ledgerlane.llm.sampling import bounded_sample
-from ledgerlane.llm.words import blocks, code_points, runs
+from ledgerlane.llm.words import BLOCK_CHARS, blocks, code_points, cut_texts, pieces, runs
 
 #: Training documents for each label, about.
 PER_LABEL = 1000
@@ -40,6 +40,22 @@ class SubwordModel:
         return float(self.softmax[-1, 1] - self.softmax[-1, 0])
 
 
+def whole_passages(text: str) -> Iterator[str]:
+    """A long text in lower case and in pieces of bounded size, none of which ends within a passage."""
+    if len(text) <= BLOCK_CHARS:
+        yield text
+        return
+    rest = ""
+    for piece in pieces(text.lower()):
+        held = rest + piece
+        starts, _ = runs(letter_scripts()[code_points(held)] > 0)
+        over = len(starts) % PASSAGE_WORDS
+        cut = int(starts[-over]) if over else len(held)
+        yield held[:cut]
+        rest = held[cut:]
+    yield rest
+
+
 def subwords(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all n-grams of some texts, the passage of each, and the text of each passage.
 
@@ -135,21 +151,24 @@ def train(labelled: DataFrame, per_label: int = PER_LABEL) -> SubwordModel:
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in blocks(texts):
-                bucket, passage, text = subwords(texts[a:b])
+            parts, places = cut_texts(batch["text"].tolist(), whole_passages)
+            found, sizes = [], []
+            for a, b in blocks(parts):
+                bucket, passage, text = subwords(parts[a:b])
                 bucket = bucket[np.argsort(passage, kind="stable")].astype(np.uint16)
                 size = np.bincount(passage, minlength=len(text))
                 cuts = np.searchsorted(text, np.arange(1, b - a))
                 ends = np.append(0, np.cumsum(size))[cuts]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": batch["doc_id"].iloc[a:b].astype(str).array,
-                        "label": batch["label"].iloc[a:b].array,
-                        "subwords": [x.tobytes() for x in np.split(bucket, ends)],
-                        "sizes": [x.astype(np.uint32).tobytes() for x in np.split(size, cuts)],
-                    }
-                )
+                found += [x.tobytes() for x in np.split(bucket, ends)]
+                sizes += [x.astype(np.uint32).tobytes() for x in np.split(size, cuts)]
+            yield pd.DataFrame(
+                {
+                    "doc_id": batch["doc_id"].astype(str).array,
+                    "label": batch["label"].array,
+                    "subwords": [b"".join(found[a:b]) for a, b in zip(places, places[1:])],
+                    "sizes": [b"".join(sizes[a:b]) for a, b in zip(places, places[1:])],
+                }
+            )
 
     rows = sample.mapInPandas(extract, "doc_id string, label int, subwords binary, sizes binary").toPandas()
     rows = rows.sort_values(["doc_id", "subwords"])
@@ -171,13 +190,15 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         (margins, bias), out = known.value, [np.zeros(0)]
-        for a, b in blocks(texts := texts.tolist()):
-            bucket, passage, text = subwords(texts[a:b])
+        parts, places = cut_texts(texts.tolist(), whole_passages)
+        for a, b in blocks(parts):
+            bucket, passage, text = subwords(parts[a:b])
             size = np.bincount(passage, minlength=len(text))
             margin = np.bincount(passage, margins[bucket], minlength=len(text)) / np.maximum(size, 1)
             worst = np.full(b - a, -np.inf)
             np.maximum.at(worst, text, margin)
-            out.append(np.where(np.isinf(worst), 0, worst) + bias)
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(out), -30, 30))))
+            out.append(worst)
+        worst = np.maximum.reduceat(np.concatenate(out), places[:-1]) if len(parts) else np.zeros(0)
+        return pd.Series(1 / (1 + np.exp(-np.clip(np.where(np.isinf(worst), 0, worst) + bias, -30, 30))))
 
     return docs.withColumn("score", score("text"))

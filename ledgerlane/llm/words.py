@@ -6,7 +6,7 @@ characters, so memory does not follow the number of rows in a batch. A longer te
 at white space and its word hashes are put together again.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -81,6 +81,20 @@ def pieces(text: str, size: int = BLOCK_CHARS) -> Iterator[str]:
     yield text[at:]
 
 
+def cut_texts(
+    texts: Sequence[str | None], cut: Callable[[str], Iterator[str]] = pieces
+) -> tuple[list[str], np.ndarray]:
+    """The pieces of all texts in turn, and the place at which those of each text begin.
+
+    Places have one more entry than there are texts. A null text is one empty piece.
+    """
+    parts, places = [], [0]
+    for text in texts:
+        parts += cut(text or "")
+        places.append(len(parts))
+    return parts, np.array(places)
+
+
 def blocks(texts: Sequence[str | None], size: int = BLOCK_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together hold about ``size`` characters."""
     start = held = 0

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlane.llm import language_id, quality, queries, toxicity
+from ledgerlane.llm.words import cut_texts
 
 #: Texts that every scorer must take: null, empty, without letters, very long, repeated.
 ODD = [(1, None), (2, ""), (3, "12 34 !?"), (4, "the house " * 50_000), (4, "the house " * 50_000), (None, "\x00 ퟿ \U0001f600")]
@@ -120,3 +121,32 @@ def test_letters_without_a_single_lower_case_do_not_change_the_rest():
     text = "THE PEOPLE OF İSTANBUL"
     assert language_id.lower_letters(text) == "the people of İstanbul"
     assert language_id.lower_letters("ÀB") == "àb"
+
+
+@pytest.fixture()
+def long_text():
+    words = "The people went to the river, und sie gingen nach Hause! İstanbul 12 погода была хорошей".split(" ")
+    return "  ".join(np.random.default_rng(5).choice(words, 60_000).tolist())
+
+
+def test_long_texts_are_labelled_as_a_whole(spark, monkeypatch, long_text):
+    rows = [("the people went to the river", "en"), ("und sie gingen nach Hause", "de"), ("погода была хорошей", "ru")]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    model, texts = language_id.train(docs), ["the river", long_text, None, long_text[:999]]
+    found = language_id.label_texts(texts, model)
+    assert len(cut_texts([long_text])[0]) > 2
+    monkeypatch.setattr(language_id, "cut_texts", lambda texts: cut_texts(texts, lambda text: [text]))
+    assert found == language_id.label_texts(texts, model)
+
+
+def test_long_texts_are_cut_between_passages(long_text):
+    parts = list(toxicity.whole_passages(long_text))
+    assert len(parts) > 2 and "".join(parts) == long_text.lower()
+    bucket, passage, _ = toxicity.subwords([long_text])
+    whole = sorted(zip(passage.tolist(), bucket.tolist()))
+    found, before = [], 0
+    for part in parts:
+        bucket, passage, text = toxicity.subwords([part])
+        found += zip((passage + before).tolist(), bucket.tolist())
+        before += len(text)
+    assert sorted(found) == whole
