@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlane.llm import decontamination, language_id, mixing, ngram_join, sharding
 from ledgerlane.llm.queries import SHARDS, table
+from ledgerlane.llm.words import SHINGLE_WORDS
 from ledgerlane.session import materialize
 
 #: A document is rejected if no known language has this share of its letters.
@@ -39,9 +40,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark; null texts hold none. Without items all stay."""
+    """Drop documents that hold an item of the benchmark; null texts hold none. Without items all stay.
+
+    Items of fewer than five words are too common to condemn a document.
+    """
     leaks = decontamination.with_leaks(carried(docs, "text"), table(spark, sf_dir, "benchmark"))
-    return leaks.where(F.size("leaks") == 0).select("row.*")
+    return leaks.where(~F.exists("leaks", lambda leak: leak["words"] >= SHINGLE_WORDS)).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
