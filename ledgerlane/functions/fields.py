@@ -38,7 +38,7 @@ def parse_merchant_id(c) -> Column:
 def parse_date(c) -> Column:
     """A real calendar date written yyyy-MM-dd, else null."""
     c = _c(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_PATTERN), c.try_cast("date"))
 
 
 def parse_amount(c) -> Column:
