@@ -6,22 +6,24 @@ between two documents. The blocks drawn are dealt to the output shards by a spli
 each node hands its left half a multivariate hypergeometric share of every source's blocks, so
 the shards hold equally many blocks and each is a fair sample of the whole mix. A shard takes
 its own blocks, disjoint from all others', and shuffles them by a hash.
+
+Only sources with a block's share of all words are cut up alone, so there are at most
+``BLOCKS`` of them. The many small ones are taken source by source in a distributed window
+and share a pool of blocks when they are dealt to shards.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import floor
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlane.session import materialize
 
-#: Blocks over all sources, besides one for each source. The table of blocks is broadcast.
+#: Blocks over all sources, besides one for each large source. The table of blocks is broadcast.
 BLOCKS = 8192
-#: More sources than this are refused, since each has a row in that table.
-MAX_SOURCES = 100_000
 WORD = r"[^ \t-\r]+"
 
 
@@ -37,24 +39,30 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def cycled_weights(sources: list[str | None], cycle: tuple[float, ...]) -> dict[str | None, float]:
-    """Weights dealt in turn to the sources in code point order, null last."""
-    ordered = sorted((s for s in sources if s is not None)) + [s for s in sources if s is None]
-    return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered)}
-
-
-def fill_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
-    """Share ``total`` by weight, none above ``most`` times its size; the excess is shared again."""
-    targets, free = np.zeros(len(sizes)), weights > 0
-    while free.any():
-        level = max(0.0, total - targets[~free].sum()) / weights[free].sum()
-        over = free & (weights * level > most * sizes)
-        if not over.any():
-            targets[free] = weights[free] * level
-            break
-        targets[over] = most * sizes[over]
-        free &= ~over
-    return targets
+def weighted_sources(sizes: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
+    """Words of every source, with weights dealt in turn in code point order, null last."""
+    order = F.col("source").asc_nulls_last()
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
+    ranges = materialize(totals.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    counts = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    before = counts.select("range", F.coalesce(earlier, F.lit(0)).alias("before"))
+    place = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    weight = F.get(F.array(*[F.lit(float(w)) for w in cycle]), (place % len(cycle)).cast("int"))
+    return materialize(ranges.join(F.broadcast(before), "range").select("source", "size", weight.alias("weight")))
+
+
+def fill_targets(sources: DataFrame, total: float, most: float) -> DataFrame:
+    """Add ``target``: ``total`` shared by weight, none above ``most`` times its size; the excess is shared again."""
+    level, free = 0.0, None
+    while True:
+        over = F.col("weight") * level > most * F.col("size")
+        full, weight, left = sources.where("weight > 0").agg(
+            F.sum(F.when(over, F.col("size"))), F.sum(F.when(~over, F.col("weight"))), F.count(F.when(~over, 1))
+        ).first()
+        if left in (0, free):
+            return sources.withColumn("target", F.least(F.col("weight") * level, most * F.col("size")))
+        level, free = max(0.0, total - most * (full or 0)) / weight, left
 
 
 def split_quotas(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
@@ -121,27 +129,24 @@ def mix_sources(
         F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 1).alias("order_key"),
     )
     sizes = materialize(keyed.select("source", "size", "order_key"))
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources to mix")
-    totals.sort(key=lambda r: (r.source is None, r.source or ""))
-    weights = cycled_weights([r.source for r in totals], cycle)
-    words = np.array([r["size"] for r in totals], dtype=float)
-    all_words = float(words.sum())
-    targets = fill_targets(
-        words, np.array([weights[r.source] for r in totals], dtype=float), settings.share * all_words, settings.most
+    weighted = weighted_sources(sizes, cycle)
+    all_words = weighted.agg(F.sum("size")).first()[0] or 0
+    filled = fill_targets(weighted, settings.share * all_words, settings.most).select(
+        F.col("source").alias("known_source"), F.col("size").alias("source_size"), "target"
     )
+    is_large = F.col("source_size") * BLOCKS >= max(all_words, 1)
+    large = sorted(filled.where(is_large).collect(), key=lambda r: (r.known_source is None, r.known_source or ""))
+    small = filled.where(~is_large)
+    small_words, n_small = small.agg(F.sum("source_size"), F.count(F.lit(1))).first()
     sources = spark.createDataFrame(
-        [
-            (i, r.source, int(words[i]), float(targets[i]), 1 + int(BLOCKS * words[i] / max(all_words, 1)))
-            for i, r in enumerate(totals)
-        ],
+        [(i, *r, 1 + BLOCKS * r.source_size // all_words) for i, r in enumerate(large)],
         "source_no int, known_source string, source_size long, target double, n_blocks int",
     )
+    same_source = F.col("source").eqNullSafe(F.col("known_source"))
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         return (
-            rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("known_source")))
+            rows.join(F.broadcast(sources), same_source)
             .withColumn("block", (F.col("order_key") % F.col("n_blocks")).cast("int"))
             .drop("known_source", "n_blocks")
         )
@@ -149,7 +154,12 @@ def mix_sources(
     blocks: dict[int, dict[int, int]] = {}
     for r in in_blocks(sizes).groupBy("source_no", "block").agg(F.sum("size").alias("size")).collect():
         blocks.setdefault(r.source_no, {})[r.block] = r["size"]
-    dealt = deal_blocks(blocks, targets, settings)
+    # The pool has a shard for every copy that a document may have.
+    pool, most_copies = len(large), floor(settings.most) + 1
+    n_pooled = 1 + BLOCKS * (small_words or 0) // max(all_words, 1) if n_small else 0
+    if n_pooled:
+        blocks[pool] = dict.fromkeys(range(n_pooled), 1)
+    dealt = deal_blocks(blocks, np.array([r.target for r in large] + [float(most_copies * n_pooled)]), settings)
 
     # The documents of a source's cut block are taken in the order of their keys until the room
     # is filled as closely as whole documents can.
@@ -179,14 +189,58 @@ def mix_sources(
         F.coalesce("whole", F.array().cast("array<int>")),
         F.when(taken_in_cut, F.array("cut_shard")).otherwise(F.array().cast("array<int>")),
     )
+    mixed = in_blocks(keyed).join(F.broadcast(plan), ["source_no", "block"], "left").withColumn("shards", shards)
+    out = with_copies(mixed)
+    if not n_pooled:
+        return out
+
+    def of_small(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(sources), same_source, "left_anti")
+
+    takes = small_takes(of_small(sizes), small)
+    pooled = plan.where(F.col("source_no") == pool).select("block", "whole")
+    first = F.pmod(F.xxhash64("order_key"), F.lit(most_copies))
+    copies = F.col("passes") + F.when(F.col("order_key") <= F.col("last_key"), 1).otherwise(0)
+    turned = F.transform("whole", lambda _, i: F.get("whole", ((first + i) % most_copies).cast("int")))
+    rest = (
+        of_small(keyed)
+        .join(takes, same_source)
+        .withColumn("block", (F.col("order_key") % n_pooled).cast("int"))
+        .join(F.broadcast(pooled), "block")
+        .withColumn("shards", F.slice(turned, F.lit(1), copies))
+    )
+    return out.unionByName(with_copies(rest))
+
+
+def small_takes(sizes: DataFrame, small: DataFrame) -> DataFrame:
+    """For each small source the whole passes over it and the last key of a further, partial one.
+
+    A source has fewer rows with words than words, so its window stays below a block's share of
+    all words. Rows without words are left out, as they fill no room.
+    """
+    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
+    small = small.withColumn("passes", passes).withColumn("room", F.expr("target - passes * source_size"))
+    upto = F.sum("size").over(Window.partitionBy("known_source").orderBy("order_key"))
+    last = (
+        sizes.where("size > 0")
+        .join(small.select("known_source", "room"), F.col("source").eqNullSafe(F.col("known_source")))
+        .groupBy("known_source", "room", "order_key")
+        .agg(F.sum("size").alias("size"))
+        .withColumn("upto", upto)
+        .where("upto - size / 2 <= room")
+        .groupBy(F.col("known_source").alias("cut_source"))
+        .agg(F.max("order_key").alias("last_key"))
+    )
+    return small.join(last, F.col("known_source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source", "room")
+
+
+def with_copies(rows: DataFrame) -> DataFrame:
+    """The original row with the figures of its mix; ``shards`` has the shard of each copy."""
     place = F.transform(
-        shards, lambda shard, i: F.struct(shard.alias("shard"), F.xxhash64("order_key", i).alias("place"))
+        "shards", lambda shard, i: F.struct(shard.alias("shard"), F.xxhash64("order_key", i).alias("place"))
     )
-    return (
-        in_blocks(keyed)
-        .join(F.broadcast(plan), ["source_no", "block"], "left")
-        .withColumn("copies", place)
-        .select("row.*", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies")
+    return rows.withColumn("copies", place).select(
+        "row.*", "size", "source_size", "target", (F.col("size") * F.size("copies")).alias("taken"), "copies"
     )
 
 

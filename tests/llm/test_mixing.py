@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlane.llm import mixing
 from ledgerlane.llm.mixing import fill_targets, mix_sources, mixed_copies, split_quotas
 
 SCHEMA = "doc_id long, text string, source string, block int, place string, size string"
@@ -15,11 +17,41 @@ def mixed(docs):
     return [(r.doc_id, r.size, r.source, r.source_size, r.target, r.taken, len(r.copies)) for r in mix_sources(docs).collect()]
 
 
-def test_targets_are_filled_up_to_their_bound():
-    sizes = np.array([1000.0, 100.0, 10.0, 0.0])
-    targets = fill_targets(sizes, np.array([5.0, 2.0, 1.0, 5.0]), 1665.0, 2.0)
-    assert targets == pytest.approx([1445.0, 200.0, 20.0, 0.0])
-    assert fill_targets(sizes, np.ones(4), 9999.0, 2.0) == pytest.approx(2 * sizes)
+def test_targets_are_filled_up_to_their_bound(spark):
+    def targets(weights, total):
+        rows = spark.createDataFrame(list(zip([1000, 100, 10, 0], weights)), "size long, weight double")
+        return [r.target for r in fill_targets(rows, total, 2.0).orderBy(F.desc("size")).collect()]
+
+    assert targets([5.0, 2.0, 1.0, 5.0], 1665.0) == pytest.approx([1445.0, 200.0, 20.0, 0.0])
+    assert targets([1.0] * 4, 9999.0) == pytest.approx([2000.0, 200.0, 20.0, 0.0])
+
+
+def test_small_sources_come_near_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 8)
+    rng = random.Random(2)
+    names = [None, *(f"s{i:03}" for i in range(300))]
+    rows = [(i, "w " * rng.randint(0, 20), names[i % 301] if i % 3 else "hot", 0, "p", "s") for i in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = mixed(docs)
+    assert len(found) == 6000 and sorted(found, key=str) == sorted(mixed(docs.repartition(5)), key=str)
+    taken, sizes = Counter(), Counter()
+    for _, size, source, _, _, words, copies in found:
+        assert words == copies * size <= 2 * size
+        taken[source] += words
+        sizes[source] += size
+    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(ordered)}
+    low, high = 0.0, 1e9
+    for _ in range(200):
+        level = (low + high) / 2
+        short = sum(min(weights[s] * level, 2 * sizes[s]) for s in sizes) < 1.5 * sum(sizes.values())
+        low, high = (level, high) if short else (low, level)
+    for _, _, source, source_size, target, _, _ in found:
+        assert source_size == sizes[source]
+        assert target == pytest.approx(min(weights[source] * low, 2 * sizes[source]))
+        assert abs(taken[source] - target) <= 20
+    shards = Counter(r.shard for r in mixed_copies(mix_sources(docs)).collect())
+    assert len(shards) == 16
 
 
 @pytest.mark.parametrize("shards", [1, 2, 5, 16])
