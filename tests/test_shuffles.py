@@ -15,7 +15,7 @@ def sent(ref="1", ttype="Sale", ctype="Visa", name="Shop"):
     return record("7", name, "2025-01-02", ref, "2025-01-01", ttype, ctype, "4111", "1.00")
 
 
-@pytest.mark.parametrize("name_col", ["transaction_type"])
+@pytest.mark.parametrize("name_col", ["transaction_type", "card_type"])
 def test_type_lookup_does_not_gather_records_by_type(spark, name_col):
     ok = validate.ok_records(*feed(spark, [(1, DEFAULT_HEADER, [sent(), sent(ttype="SALE", ctype="visa"), sent(ttype="Void", ctype="None")])]))
     stored = spark.createDataFrame([(4, "sale"), (5, "VISA")], S.TYPE_TABLE)
