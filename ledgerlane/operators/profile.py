@@ -33,9 +33,18 @@ def file_summary(files: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def repeated_records(records: DataFrame) -> DataFrame:
-    """Groups of two or more identical records within one file."""
+    """Groups of two or more identical records within one file.
+
+    Most records are unique, and grouping them by their text would hold all of it in memory. So records
+    are first counted by a hash, and only those that share one are compared by text.
+    """
+    hashed = records.withColumn("_hash", F.xxhash64(*S.FIELDS))
+    shared = hashed.groupBy("file_id", "_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    # Compared null-safe, as grouping does: a record's file may be unknown.
+    same = F.col("r.file_id").eqNullSafe(F.col("s.file_id")) & (F.col("r._hash") == F.col("s._hash"))
     return (
-        records.groupBy("file_id", *S.FIELDS)
+        hashed.alias("r").join(shared.alias("s"), same, "left_semi")
+        .groupBy("file_id", *S.FIELDS)
         .agg(F.min("record_id").alias("first_record_id"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("file_id", "first_record_id", "copies")
