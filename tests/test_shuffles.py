@@ -2,9 +2,12 @@
 
 import pytest
 from feeds import DEFAULT_HEADER, feed, record
+from pyspark.sql import functions as F
 
 from ledgerlane import schema as S
 from ledgerlane.operators import normalize, profile, validate
+from ledgerlane.plans.importer import KEY, batch_decisions
+from ledgerlane.sources.store import KNOWN_BATCHES
 
 
 def plan(df):
@@ -33,3 +36,11 @@ def test_unique_records_are_not_grouped_by_text(spark):
     found = profile.repeated_records(records)
     assert "LeftSemi" in plan(found)
     assert sorted(tuple(x) for x in found.collect()) == [(1, 1, 2), (1, 3, 3)]
+
+
+def test_batches_are_decided_without_joins(spark):
+    ok = spark.createDataFrame([(1, None, "1", 7), (2, None, "1", 8)], "ord int, bdate date, ref string, mid bigint")
+    ok = ok.withColumn("bdate", F.lit("2025-01-02").cast("date"))
+    found = batch_decisions(ok, spark.createDataFrame([], KNOWN_BATCHES), None)
+    assert "Join" not in plan(found)
+    assert {x.mid: x.bstatus for x in found.select(*KEY, "bstatus").collect()} == {7: S.LOADED, 8: S.BATCH_KEY_CONFLICT}
