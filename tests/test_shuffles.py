@@ -23,7 +23,7 @@ def test_type_lookup_does_not_gather_records_by_type(spark, name_col):
     ok = validate.ok_records(*feed(spark, [(1, DEFAULT_HEADER, [sent(), sent(ttype="SALE", ctype="visa"), sent(ttype="Void", ctype="None")])]))
     stored = spark.createDataFrame([(4, "sale"), (5, "VISA")], S.TYPE_TABLE)
     found = normalize.lookup_type(ok, name_col, stored, "id")
-    assert "SortMergeJoin" not in plan(found)
+    assert "hashpartitioning(spelling" not in plan(found)
     expected = 4 if name_col == "transaction_type" else 5
     assert sorted((x.record_id, x.id) for x in found.collect() if x.id) == [(1, expected), (2, expected)]
 
